@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 import tempfile
@@ -48,6 +49,8 @@ def duck(folder, sql):
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, list):

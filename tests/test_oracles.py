@@ -3,8 +3,10 @@
 import pytest
 
 from conftest import assert_same_rows, duck
-from tipoff.operators import conform, season
+from tipoff.operators import conform, lines, resolve, season
+from tipoff.plans import feed as feed_jobs
 from tipoff.plans import silver
+from tipoff.sources import feed
 
 CASES = {
     "silver_conform": (silver.silver_conform, conform.TEAM_GAMES_SQL),
@@ -16,6 +18,12 @@ CASES = {
     "season_record": (silver.season_record, season.SEASON_RECORD_SQL),
     "season_efficiency": (silver.season_efficiency, season.SEASON_EFFICIENCY_SQL),
     "ranking_consensus": (silver.ranking_consensus, season.RANKING_CONSENSUS_SQL),
+    "feed_games": (feed_jobs.feed_games, feed.FEED_GAMES_SQL),
+    "feed_lines": (feed_jobs.feed_lines, feed.FEED_LINES_SQL),
+    "backfill_windows": (feed_jobs.backfill_windows, feed.BACKFILL_WINDOWS_SQL),
+    "feed_team_names": (feed_jobs.feed_team_names, resolve.FEED_TEAM_NAMES_SQL),
+    "team_id_map": (feed_jobs.team_id_map, resolve.TEAM_ID_MAP_SQL),
+    "line_consensus": (feed_jobs.line_consensus, lines.LINE_CONSENSUS_SQL),
 }
 
 
