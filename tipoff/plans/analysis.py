@@ -92,7 +92,7 @@ def snapshot_tables(spark: SparkSession, folder: str, bronze_dir: str, tables=RA
             df = read_optional(spark, folder, name)
         if df is None:
             continue
-        target = f"{bronze_dir.rstrip('/')}/{name}"
+        target = f"{bronze_dir.rstrip('/')}/{name}.parquet"
         df.write.mode("overwrite").parquet(target)
         report.append((name, spark.read.parquet(target).count(), len(df.columns), list(df.columns)))
     if not report:
