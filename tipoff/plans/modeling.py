@@ -264,3 +264,46 @@ def _holdout_brier(st: Stages) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def prediction_id_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the scored predictions against the request (empty for a sound run)."""
+    from tipoff.operators.checks import prediction_id_diff as diff
+    st = Stages(spark, folder)
+    return diff(st.tables["requested_pairs"], st.predictions)
+
+
+def run_health(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    from tipoff.operators import checks
+    from tipoff.operators.matchups import run_health as dashboard
+    from tipoff.plans.feed import mapping_summary
+    from tipoff.plans.layout import new_run_id
+    st = Stages(spark, folder)
+    return dashboard(run_id or new_run_id("health"), mapping_summary(spark, folder),
+                     features.feature_completeness(st.pair_features), checks.prediction_contract(st.predictions))
+
+
+def head_to_head(spark: SparkSession, folder: str, asked: DataFrame) -> DataFrame:
+    """Side-by-side comparison of asked (league, season, team_a, team_b) rows; chances from the model."""
+    from tipoff.operators.brackets import directed_probability
+    from tipoff.operators.matchups import head_to_head as compare
+    st = Stages(spark, folder)
+    team = st.team.join(ratings.heat_snapshot(st.heat).select("league", "season", "team_id"),
+                        ["league", "season", "team_id"], "left")
+    preds = conform.parse_pair_ids(st.predictions, st.tables["teams"])
+    probs = directed_probability(preds, asked.select("season", "team_a", "team_b"))
+    return compare(asked, team, st.seed_nums, probs)
+
+
+def pair_trace(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:
+    from tipoff.operators.matchups import pair_trace as trace
+    st = Stages(spark, folder)
+    raw = st.tables.optional("feed_lines")
+    if raw is not None:
+        names = resolve.feed_team_names(st.tables["feed_games"], st.tables["feed_team_games"], raw)
+        cands = resolve.name_candidates(st.tables["teams"], st.tables["team_spellings"])
+        quotes = resolve.conform_feed_lines(feed.feed_lines(raw), resolve.feed_id_map(resolve.team_id_map(names, cands)))
+    else:
+        quotes = spark.createDataFrame([], "game_id bigint, provider string, season bigint, game_date date, "
+                                           "team_low bigint, team_high bigint, spread double, over_under double")
+    return trace(ids, st.parsed, st.tables["teams"], st.team, st.pair_features, quotes, st.predictions)
