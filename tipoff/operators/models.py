@@ -36,7 +36,6 @@ class TreeParams:
     column_sample: float = 0.6
     min_child: int = 5
     seed: int = 42
-    early_stop_rows: int = 200
 
     def trees_for(self, league: str) -> int:
         return self.trees_women if league.startswith("W") else self.trees_men
@@ -78,20 +77,18 @@ def _classes(train: DataFrame):
 
 def fit_trees(train: DataFrame, n_trees: int, p: TreeParams = TreeParams(), max_depth: int | None = None,
               step_size: float | None = None, min_child: int | None = None):
-    """Boosted trees, or None with no rows or one class.  From ``early_stop_rows`` rows a
-    random 15% (at least 30) is held back to stop early."""
+    """Boosted trees, or None with no rows or one class.
+
+    All ``n_trees`` rounds are fitted: MLlib's validation stop has a patience
+    of one round, and at a 0.03 rate it ends after the first tree.
+    """
     n, two = _classes(train)
     if n == 0 or not two:
         return None
     gbt = GBTClassifier(maxIter=n_trees, maxDepth=max_depth or p.max_depth, stepSize=step_size or p.step_size,
                         subsamplingRate=p.subsample, featureSubsetStrategy=str(p.column_sample),
                         minInstancesPerNode=min_child or p.min_child, seed=p.seed)
-    data = train
-    if n >= p.early_stop_rows:
-        frac = max(30.0 / n, 0.15)
-        data = train.withColumn("_val", F.rand(p.seed) < frac)
-        gbt = gbt.setValidationIndicatorCol("_val")
-    return gbt.fit(data)
+    return gbt.fit(train)
 
 
 def fit_logistic(train: DataFrame, inverse_strength: float = 0.5):
@@ -104,11 +101,17 @@ def fit_logistic(train: DataFrame, inverse_strength: float = 0.5):
     return lr.fit(train)
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def fit_blend(train: DataFrame, league: str, params: BlendParams = BlendParams(),
               features=FEATURE_NAMES, trees: bool = True) -> Blend:
-    data = assemble(train.where(F.col("target_low_wins").isNotNull()), features).select("features", "label").cache()
+    data = assemble(train.where(F.col("target_low_wins").isNotNull()), features).select("features", "label")
+    # Boosting runs several small jobs per round; a training set of tournament
+    # pairs fits in one partition, larger ones get one partition per ROWS_PER_PARTITION.
+    n = data.count()
+    data = data.repartition(max(1, -(-n // ROWS_PER_PARTITION))).cache()
     try:
-        n = data.count()
         trees = fit_trees(data, params.trees.trees_for(league), params.trees) if trees else None
         logistic = fit_logistic(data, params.inverse_strength)
     finally:
@@ -138,8 +141,10 @@ def blend_scores(df: DataFrame, blend: Blend | None, params: BlendParams = Blend
     return data.select(*df.columns, out)
 
 
-def _pool(spark, tasks):
-    workers = max(1, min(8, spark.sparkContext.defaultParallelism, len(tasks)))
+def run_side_by_side(spark, tasks):
+    """Runs independent fits side by side.  Each boosted fit is a chain of
+    small jobs that mostly waits on scheduling, so up to two fits per core."""
+    workers = max(1, min(16, 2 * spark.sparkContext.defaultParallelism, len(tasks)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(lambda f: f(), tasks))
 
@@ -151,7 +156,7 @@ def leagues_of(df: DataFrame) -> list[str]:
 
 def fit_per_league(training: DataFrame, params: BlendParams = BlendParams(), features=FEATURE_NAMES) -> dict:
     leagues = leagues_of(training)
-    blends = _pool(training.sparkSession,
+    blends = run_side_by_side(training.sparkSession,
                    [lambda lg=lg: fit_blend(training.where(F.col("league") == lg), lg, params, features)
                     for lg in leagues])
     return dict(zip(leagues, blends))
@@ -188,7 +193,7 @@ def walk_forward(training: DataFrame, params: BlendParams = BlendParams(), folds
             keys.append((lg, s))
             tasks.append(lambda lg=lg, s=s: fit_blend(
                 data.where((F.col("league") == lg) & (F.col("season") < s)), lg, params, features, trees))
-    blends = _pool(training.sparkSession, tasks) if tasks else []
+    blends = run_side_by_side(training.sparkSession, tasks) if tasks else []
     parts = []
     for (lg, s), blend in zip(keys, blends):
         if not blend.present:

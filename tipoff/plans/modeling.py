@@ -10,7 +10,27 @@ from pyspark.sql import functions as F
 from tipoff.operators import conform, features, lines, models, ratings, resolve, season
 from tipoff.session import cut_lineage
 from tipoff.sources import feed
-from tipoff.sources.tables import TableSet
+from tipoff.sources.tables import RAW_TABLES, TableSet, table_path
+
+# Fitted models and checkpointed stage tables of this process, keyed by the
+# session, the inputs' fingerprint and the settings: every model-backed report
+# over the same tables reuses one set of fits, as a run does.
+_FITTED: dict = {}
+
+
+def input_fingerprint(spark: SparkSession, folder: str, names=RAW_TABLES) -> tuple:
+    """Size, file count and modification time of each raw table, from the file system."""
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = sc._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        summary = fs.getContentSummary(path)
+        out.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
 
 
 class Stages:
@@ -29,6 +49,19 @@ class Stages:
         self.target = target_season
         self.holdout = holdout_season
         self.params = params
+        self._key = None
+        if tables is None and folder is not None:
+            self._key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder),
+                         target_season, holdout_season, params)
+
+    def reuse(self, name: str, build):
+        """``build()`` once per inputs and settings in this session."""
+        if self._key is None:
+            return build()
+        key = (self._key, name)
+        if key not in _FITTED:
+            _FITTED[key] = build()
+        return _FITTED[key]
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -36,7 +69,7 @@ class Stages:
 
     @cached_property
     def elo(self) -> DataFrame:
-        return cut_lineage(ratings.elo_ratings(self.facts, with_seq=True))
+        return self.reuse("elo", lambda: cut_lineage(ratings.elo_ratings(self.facts, with_seq=True)))
 
     @cached_property
     def heat(self) -> DataFrame:
@@ -62,8 +95,8 @@ class Stages:
         ranks = season.ranking_consensus(self.tables["rankings"], self.tables["teams"]) \
             .select("season", "team_id", "ext_mean_rank", "ext_median_rank", "ext_best_rank", "ext_n_systems")
         quality = ratings.adjusted_quality(self.facts)
-        return cut_lineage(features.team_season_features(record, eff, self.season_end, sos, snap,
-                                                         ranks.withColumn("league", F.lit(None)), quality))
+        return self.reuse("team", lambda: cut_lineage(features.team_season_features(
+            record, eff, self.season_end, sos, snap, ranks.withColumn("league", F.lit(None)), quality)))
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -89,19 +122,20 @@ class Stages:
     def training(self) -> DataFrame:
         labels = conform.temporal_split(conform.pair_labels(self.tables["tourney_results"], self.target),
                                         self.holdout, self.target)
-        return cut_lineage(features.pair_features(labels, self.team, self.seed_nums, None))
+        return self.reuse("training", lambda: cut_lineage(
+            features.pair_features(labels, self.team, self.seed_nums, None)))
 
     @cached_property
     def blends(self) -> dict:
-        return models.fit_per_league(self.training, self.params)
+        return self.reuse("blends", lambda: models.fit_per_league(self.training, self.params))
 
     @cached_property
     def walk_forward(self) -> DataFrame:
-        return cut_lineage(models.walk_forward(self.training, self.params))
+        return self.reuse("walk_forward", lambda: cut_lineage(models.walk_forward(self.training, self.params)))
 
     @cached_property
     def knots(self) -> DataFrame:
-        return cut_lineage(models.isotonic_knots(self.walk_forward))
+        return self.reuse("knots", lambda: cut_lineage(models.isotonic_knots(self.walk_forward)))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -246,11 +280,13 @@ def _holdout_brier(st: Stages) -> DataFrame:
     """Brier of calibrated, clipped predictions of a model trained without the holdout season."""
     tr = st.training
     hold = tr.where(F.col("split") == "holdout")
-    leagues = [r[0] for r in hold.select("league").distinct().collect()]
+    leagues = sorted(r[0] for r in hold.select("league").distinct().collect())
+    fits = models.run_side_by_side(st.spark, [
+        lambda lg=lg: st.reuse(f"holdout_blend:{lg}", lambda: models.fit_blend(
+            tr.where((F.col("league") == lg) & (F.col("split") == "train")), lg, st.params))
+        for lg in leagues])
     parts = []
-    for lg in leagues:
-        train = tr.where((F.col("league") == lg) & (F.col("split") == "train"))
-        blend = models.fit_blend(train, lg, st.params)
+    for lg, blend in zip(leagues, fits):
         earlier = st.walk_forward.where((F.col("league") == lg) & (F.col("fold_season") < st.holdout))
         knots = models.isotonic_knots(earlier)
         rows = hold.where(F.col("league") == lg).withColumn("ID", F.lit(None).cast("string"))
