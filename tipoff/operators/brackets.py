@@ -62,9 +62,16 @@ def elo_strength(season_end: DataFrame) -> DataFrame:
 
 def bracket_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame | None = None,
                  pair_probs: DataFrame | None = None) -> DataFrame:
-    """Exact chance that each team wins each slot: (league, season, slot, team_id, prob)."""
-    table = slot_table(slots)
-    dist = seed_nodes(seeds).withColumn("prob", F.lit(1.0))
+    """Exact chance that each team wins each slot: (league, season, slot, team_id, prob).
+
+    Every level joins the pair probabilities, so their inputs (one row per
+    team-season or requested pair) are checkpointed once up front instead of
+    re-running the rating job behind them at each level.
+    """
+    table = cut_lineage(slot_table(slots))
+    strength = cut_lineage(strength) if strength is not None else None
+    pair_probs = cut_lineage(pair_probs) if pair_probs is not None else None
+    dist = cut_lineage(seed_nodes(seeds).withColumn("prob", F.lit(1.0)))
     found = []
     for level in LEVELS:
         s = table.where(F.col("level") == level)
@@ -74,9 +81,11 @@ def bracket_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame | None
             .select(*LS, "slot", F.col("team_id").alias("u"), F.col("prob").alias("pu"))
         pairs = _with_prob(left.join(right, [*LS, "slot"]), strength, pair_probs)
         mass = F.col("pt") * F.col("pu")
-        wins = pairs.select(*LS, "slot", F.col("t").alias("team_id"), (mass * F.col("p")).alias("prob")) \
-            .unionByName(pairs.select(*LS, "slot", F.col("u").alias("team_id"),
-                                      (mass * (F.lit(1.0) - F.col("p"))).alias("prob")))
+        # Both outcomes of each pairing from one pass over the pairs.
+        outcomes = F.explode(F.array(
+            F.struct(F.col("t").alias("team_id"), (mass * F.col("p")).alias("prob")),
+            F.struct(F.col("u").alias("team_id"), (mass * (F.lit(1.0) - F.col("p"))).alias("prob"))))
+        wins = pairs.select(*LS, "slot", outcomes.alias("o")).select(*LS, "slot", "o.team_id", "o.prob")
         won = cut_lineage(wins.groupBy(*LS, "slot", "team_id").agg(F.sum("prob").alias("prob")))
         found.append(won)
         dist = dist.unionByName(won.withColumnRenamed("slot", "node"))
@@ -95,10 +104,12 @@ def momentum_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame, start
     own heat and its unadjusted chance, so the state table is complete;
     heat is rounded to ``step`` after each game to bound the states.
     """
-    table = slot_table(slots)
-    heat0 = start_heat.select(*LS, "team_id", F.coalesce(F.col("pre_tourney_heat_5g"), F.lit(0.0)).alias("heat"))
-    dist = seed_nodes(seeds).join(heat0, [*LS, "team_id"], "left") \
-        .withColumn("heat", F.coalesce(F.col("heat"), F.lit(0.0))).withColumn("prob", F.lit(1.0))
+    table = cut_lineage(slot_table(slots))
+    strength = cut_lineage(strength)
+    heat0 = cut_lineage(start_heat.select(*LS, "team_id",
+                                          F.coalesce(F.col("pre_tourney_heat_5g"), F.lit(0.0)).alias("heat")))
+    dist = cut_lineage(seed_nodes(seeds).join(heat0, [*LS, "team_id"], "left")
+                       .withColumn("heat", F.coalesce(F.col("heat"), F.lit(0.0))).withColumn("prob", F.lit(1.0)))
     found = []
 
     def next_heat(h, p_own):
@@ -114,11 +125,12 @@ def momentum_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame, start
         pairs = _with_prob(left.join(right, [*LS, "slot"]), strength, None)
         q = sigmoid(logit(clamp(F.col("p"), 0.005, 0.995)) + shift * (F.col("ht") - F.col("hu")))
         mass = F.col("pt") * F.col("pu")
-        wins = pairs.select(*LS, "slot", F.col("t").alias("team_id"),
-                            next_heat(F.col("ht"), F.col("p")).alias("heat"), (mass * q).alias("prob")) \
-            .unionByName(pairs.select(*LS, "slot", F.col("u").alias("team_id"),
-                                      next_heat(F.col("hu"), F.lit(1.0) - F.col("p")).alias("heat"),
-                                      (mass * (F.lit(1.0) - q)).alias("prob")))
+        outcomes = F.explode(F.array(
+            F.struct(F.col("t").alias("team_id"), next_heat(F.col("ht"), F.col("p")).alias("heat"),
+                     (mass * q).alias("prob")),
+            F.struct(F.col("u").alias("team_id"), next_heat(F.col("hu"), F.lit(1.0) - F.col("p")).alias("heat"),
+                     (mass * (F.lit(1.0) - q)).alias("prob"))))
+        wins = pairs.select(*LS, "slot", outcomes.alias("o")).select(*LS, "slot", "o.team_id", "o.heat", "o.prob")
         won = cut_lineage(wins.groupBy(*LS, "slot", "team_id", "heat").agg(F.sum("prob").alias("prob")))
         found.append(won)
         dist = dist.unionByName(won.withColumnRenamed("slot", "node"))
