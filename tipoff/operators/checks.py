@@ -187,7 +187,7 @@ SELECT * FROM (
 WHERE rank <= 10
 UNION ALL
 SELECT * FROM (
-  SELECT 'low', CAST(row_number() OVER (ORDER BY Pred ASC, ID) AS BIGINT), ID, Pred
+  SELECT 'low' AS tail, CAST(row_number() OVER (ORDER BY Pred ASC, ID) AS BIGINT) AS rank, ID, Pred
   FROM requested_pairs WHERE Pred IS NOT NULL)
 WHERE rank <= 10
 """

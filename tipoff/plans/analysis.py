@@ -167,8 +167,9 @@ def brier_by_seed(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.brier_by_seed(_scored_labels(spark, folder), _seed_nums(spark, folder))
 
 
-def team_search(spark: SparkSession, folder: str, terms: list[str]) -> DataFrame:
-    return leaderboards.team_search(read_table(spark, folder, "teams"), terms)
+def team_search(spark: SparkSession, folder: str, terms: list[str],
+                term_table: DataFrame | None = None) -> DataFrame:
+    return leaderboards.team_search(read_table(spark, folder, "teams"), terms, term_table=term_table)
 
 
 def directed_probability(spark: SparkSession, folder: str, asked: DataFrame) -> DataFrame:
