@@ -3,7 +3,8 @@
 import pytest
 
 from conftest import assert_same_rows, duck
-from tipoff.operators import conform, lines, resolve, season
+from tipoff.operators import checks, conform, lines, resolve, season
+from tipoff.plans import analysis
 from tipoff.plans import feed as feed_jobs
 from tipoff.plans import silver
 from tipoff.sources import feed
@@ -24,6 +25,9 @@ CASES = {
     "feed_team_names": (feed_jobs.feed_team_names, resolve.FEED_TEAM_NAMES_SQL),
     "team_id_map": (feed_jobs.team_id_map, resolve.TEAM_ID_MAP_SQL),
     "line_consensus": (feed_jobs.line_consensus, lines.LINE_CONSENSUS_SQL),
+    "prediction_contract": (analysis.prediction_contract, checks.PREDICTION_CONTRACT_SQL),
+    "freshness_check": (analysis.freshness_check, checks.FRESHNESS_CHECK_SQL),
+    "confidence_tails": (analysis.confidence_tails, checks.CONFIDENCE_TAILS_SQL),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,31 @@ class Stages:
     def blends(self) -> dict:
         return self.reuse("blends", lambda: models.fit_per_league(self.training, self.params))
 
+    @cached_property
+    def holdout_blends(self) -> dict:
+        """Per league with holdout rows: the blend fitted on the train split only."""
+        tr = self.training
+        leagues = sorted(r[0] for r in tr.where(F.col("split") == "holdout").select("league").distinct().collect())
+        fits = models.run_side_by_side(self.spark, [
+            lambda lg=lg: self.reuse(f"holdout_blend:{lg}", lambda: models.fit_blend(
+                tr.where((F.col("league") == lg) & (F.col("split") == "train")), lg, self.params))
+            for lg in leagues])
+        return dict(zip(leagues, fits))
+
+    def prefit(self, holdout: bool = False) -> "Stages":
+        """Fits the final, walk-forward and (optionally) holdout models side by side.
+
+        Each boosted fit mostly waits on job scheduling, so the three groups
+        share the cluster instead of running one after another.
+        """
+        self.training
+        tasks = [lambda: self.blends, lambda: self.walk_forward]
+        if holdout:
+            tasks.append(lambda: self.holdout_blends)
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            list(pool.map(lambda f: f(), tasks))
+        return self
+
     @cached_property
     def walk_forward(self) -> DataFrame:
         return self.reuse("walk_forward", lambda: cut_lineage(models.walk_forward(self.training, self.params)))
@@ -188,11 +214,11 @@ def isotonic_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).scored
+    return Stages(spark, folder).prefit().scored
 
 
 def complete_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages(spark, folder).predictions
+    return Stages(spark, folder).prefit().predictions
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +278,7 @@ def _logistic_walk(training, params, feats):
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per league: row counts, model type, calibration flag, CV and holdout Brier."""
-    st = Stages(spark, folder)
+    st = Stages(spark, folder).prefit(holdout=True)
     tr = st.training
     complete = F.lit(True)
     for n in models.FEATURE_NAMES:
@@ -278,15 +304,10 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _holdout_brier(st: Stages) -> DataFrame:
     """Brier of calibrated, clipped predictions of a model trained without the holdout season."""
-    tr = st.training
-    hold = tr.where(F.col("split") == "holdout")
-    leagues = sorted(r[0] for r in hold.select("league").distinct().collect())
-    fits = models.run_side_by_side(st.spark, [
-        lambda lg=lg: st.reuse(f"holdout_blend:{lg}", lambda: models.fit_blend(
-            tr.where((F.col("league") == lg) & (F.col("split") == "train")), lg, st.params))
-        for lg in leagues])
+    hold = st.training.where(F.col("split") == "holdout")
+    blends = st.holdout_blends
     parts = []
-    for lg, blend in zip(leagues, fits):
+    for lg, blend in blends.items():
         earlier = st.walk_forward.where((F.col("league") == lg) & (F.col("fold_season") < st.holdout))
         knots = models.isotonic_knots(earlier)
         rows = hold.where(F.col("league") == lg).withColumn("ID", F.lit(None).cast("string"))

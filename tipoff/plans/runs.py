@@ -94,7 +94,7 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
             window = _daily_window(spark, tables, day, target_season, layer_path(run_dir, "bronze", "daily"))
             tables = window
     ingest_feed(spark, bronze if mode != "daily" else tables.folder, layer_path(run_dir, "bronze", "feed"))
-    st = Stages(spark, tables=tables, target_season=target_season)
+    st = Stages(spark, tables=tables, target_season=target_season).prefit()
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, mode, None, "finished", started, counts, run_dir)
     return run_id, preds
@@ -150,7 +150,7 @@ def model_only(spark: SparkSession, root: str | None = None, target_season: int
     started = dt.datetime.now(dt.timezone.utc)
     counts: dict = {}
     tables = TableSet(spark, layer_path(source["run_dir"], "bronze", ""))
-    st = Stages(spark, tables=tables, target_season=target_season)
+    st = Stages(spark, tables=tables, target_season=target_season).prefit()
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, "model", source["run_id"], "finished", started, counts, run_dir)
     return run_id, preds
