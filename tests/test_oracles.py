@@ -28,6 +28,9 @@ CASES = {
     "prediction_contract": (analysis.prediction_contract, checks.PREDICTION_CONTRACT_SQL),
     "freshness_check": (analysis.freshness_check, checks.FRESHNESS_CHECK_SQL),
     "confidence_tails": (analysis.confidence_tails, checks.CONFIDENCE_TAILS_SQL),
+    "margin_leaders": (silver.margin_leaders, season.MARGIN_LEADERS_SQL),
+    "temporal_split": (silver.temporal_split, conform.TEMPORAL_SPLIT_SQL),
+    "provider_distribution": (feed_jobs.provider_distribution, lines.PROVIDER_DISTRIBUTION_SQL),
 }
 
 

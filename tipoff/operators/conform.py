@@ -238,3 +238,9 @@ SELECT League AS league, TeamID AS team_id, TeamName AS team_name,
        CAST(FirstD1Season AS BIGINT) AS first_season, CAST(LastD1Season AS BIGINT) AS last_season
 FROM teams
 """
+
+# Labelled pairs with the train or holdout split (men's leagues hold out 2025).
+TEMPORAL_SPLIT_SQL = f"""
+SELECT *, CASE WHEN league LIKE 'M%' AND season = 2025 THEN 'holdout' ELSE 'train' END AS split
+FROM ({PAIR_LABELS_SQL})
+"""

@@ -122,3 +122,10 @@ SELECT game_id, any_value(season) AS season, any_value(start_date) AS start_date
        count(DISTINCT provider) AS n_providers
 FROM q GROUP BY game_id
 """
+
+# Games per provider count, with the mean count over all games.
+PROVIDER_DISTRIBUTION_SQL = f"""
+WITH c AS ({LINE_CONSENSUS_SQL})
+SELECT n_providers, count(*) AS games, (SELECT avg(n_providers) FROM c) AS mean_providers
+FROM c GROUP BY n_providers
+"""

@@ -174,3 +174,12 @@ SELECT t.League AS league, a.season, a.team_id, a.ext_mean_rank, a.ext_median_ra
        a.ext_n_systems
 FROM agg a LEFT JOIN teams t ON t.TeamID = a.team_id
 """
+
+# Ten best mean margins per league-season, ties by team id.
+MARGIN_LEADERS_SQL = f"""
+SELECT league, season, rank, team_id, avg_margin, games_played, win_rate FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY league, season
+                                    ORDER BY round(avg_margin, 6) DESC NULLS LAST, team_id) AS BIGINT) AS rank
+  FROM ({SEASON_RECORD_SQL}))
+WHERE rank <= 10
+"""
