@@ -96,3 +96,17 @@ def test_walk_forward_never_sees_its_own_season(spark):
     expected = df.where(F.col("season").isin(2019, 2020, 2021)).count()
     assert len(rows) == expected
     assert all(0.0 <= r["raw_pred"] <= 1.0 for r in rows)
+
+
+def test_calibration_join_equals_linear_interpolation(spark):
+    rng = np.random.default_rng(3)
+    xs = np.unique(np.concatenate([rng.uniform(0.05, 0.95, 60), [0.25, 0.5, 0.5 + 1 / 1024]]))
+    ys = np.clip(np.sort(rng.uniform(0, 1, len(xs))), 0.01, 0.99)
+    knots = spark.createDataFrame([("M", float(a), float(b)) for a, b in zip(xs, ys)],
+                                  "league string, knot_x double, knot_y double")
+    asked = np.concatenate([rng.uniform(0, 1, 500), xs, [0.0, 1.0, 0.25, 0.5]])
+    df = spark.createDataFrame([("M", float(a)) for a in asked], "league string, raw_pred double")
+    got = sorted((r["raw_pred"], r["calibrated"]) for r in models.calibrate(df, knots).collect())
+    assert len(got) == len(asked)
+    for x, y in got:
+        assert y == pytest.approx(float(np.interp(x, xs, ys)), abs=1e-12)

@@ -13,14 +13,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from tipoff.operators.evaluation import clip_margin
 from tipoff.operators.features import FEATURE_NAMES
@@ -234,30 +232,54 @@ def isotonic_knots(preds: DataFrame, min_rows: int = 20, lo: float = 0.01, hi: f
     return out
 
 
-def calibrate(df: DataFrame, knots: DataFrame, col: str = "raw_pred", out: str = "calibrated") -> DataFrame:
+CALIBRATION_BUCKETS = 1024
+
+
+def calibration_segments(knots: DataFrame, buckets: int = CALIBRATION_BUCKETS) -> DataFrame:
+    """A league's knots as half-open segments [lo, hi) with end values, one row per bucket touched.
+
+    Scores are probabilities, so [0, 1] is cut into ``buckets`` equal buckets;
+    a segment is repeated for every bucket it overlaps (at most the knots plus
+    the buckets per league).  Below the first knot and from the last knot on,
+    the segment is flat.
+    """
+    w = Window.partitionBy("league").orderBy("knot_x")
+    k = knots.select("league", "knot_x", "knot_y",
+                     F.lead("knot_x").over(w).alias("next_x"), F.lead("knot_y").over(w).alias("next_y"),
+                     F.row_number().over(w).alias("i"))
+    inner = k.select("league", F.col("knot_x").alias("lo"), F.coalesce("next_x", F.lit(2.0)).alias("hi"),
+                     F.col("knot_y").alias("y_lo"), F.coalesce("next_y", "knot_y").alias("y_hi"))
+    first = k.where(F.col("i") == 1).select("league", F.lit(-1.0).alias("lo"), F.col("knot_x").alias("hi"),
+                                             F.col("knot_y").alias("y_lo"), F.col("knot_y").alias("y_hi"))
+    segs = inner.unionByName(first)
+
+    def bucket(c):
+        return F.least(F.greatest(F.floor(c * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
+
+    return segs.withColumn("_bucket", F.explode(F.sequence(bucket(F.col("lo")), bucket(F.col("hi")))))
+
+
+def calibrate(df: DataFrame, knots: DataFrame, col: str = "raw_pred", out: str = "calibrated",
+              buckets: int = CALIBRATION_BUCKETS) -> DataFrame:
     """Linear interpolation between a league's knots, flat beyond the ends; unchanged without knots.
 
-    The knot table is bounded by the distinct scores of the walk-forward
-    folds (tournament games), so it is collected once and shipped inside a
-    vectorised pandas function; every pair is interpolated without a join.
+    An equi-join on (league, score bucket) finds each score's segment, so no
+    knot table passes through the driver and the scored side is never
+    gathered by league.
     """
-    table: dict = {}
-    for r in knots.orderBy("league", "knot_x").collect():
-        table.setdefault(r["league"], ([], []))
-        table[r["league"]][0].append(r["knot_x"])
-        table[r["league"]][1].append(r["knot_y"])
-
-    @pandas_udf("double")
-    def interp(league: pd.Series, x: pd.Series) -> pd.Series:
-        import numpy as np
-        result = x.astype(float).copy()
-        for lg, (xs, ys) in table.items():
-            mask = (league == lg).to_numpy() & x.notna().to_numpy()
-            if mask.any():
-                result[mask] = np.interp(x[mask].astype(float).to_numpy(), np.asarray(xs), np.asarray(ys))
-        return result
-
-    return df.withColumn(out, interp(F.col("league"), F.col(col)))
+    segs = calibration_segments(knots, buckets).select(
+        F.col("league").alias("_sl"), F.col("_bucket").alias("_sb"), F.col("lo").alias("_lo"),
+        F.col("hi").alias("_hi"), F.col("y_lo").alias("_ylo"), F.col("y_hi").alias("_yhi"))
+    x = F.col(col)
+    keyed = df.withColumn("_bucket", F.least(F.greatest(F.floor(x * buckets), F.lit(0)),
+                                             F.lit(buckets - 1)).cast("int"))
+    joined = keyed.join(segs, (F.col("league") == F.col("_sl")) & (F.col("_bucket") == F.col("_sb"))
+                        & (F.col("_lo") <= x) & (x < F.col("_hi")), "left")
+    lo, hi, ylo, yhi = F.col("_lo"), F.col("_hi"), F.col("_ylo"), F.col("_yhi")
+    flat = (hi <= lo) | (lo < 0) | (hi > 1.5)
+    interp = F.when(flat, ylo).otherwise(ylo + (yhi - ylo) * (x - lo) / (hi - lo))
+    value = F.when(F.col("_sl").isNotNull(), interp).otherwise(x)
+    return joined.select(*df.columns, value.alias(out))
 
 
 def seed_clip(p, seed_low, seed_high, default_seed: int = 8):
