@@ -259,12 +259,13 @@ def feature_ablation(spark: SparkSession, folder: str, learner: str = "logistic"
             _logistic_walk(st.training, params, feats)
         return cv_brier_of(walk).where(F.col("fold_season").isNull()).select("league", "brier")
 
-    base = mean_brier(fn).withColumnRenamed("brier", "baseline_brier")
-    parts = []
-    for name in fn:
-        b = mean_brier(tuple(f for f in fn if f != name)).select("league", F.lit(name).alias("feature"),
-                                                                 F.col("brier").alias("brier_without"))
-        parts.append(b)
+    # Every feature set is an independent walk-forward; a few run side by side.
+    sets = [fn] + [tuple(f for f in fn if f != name) for name in fn]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        briers = list(pool.map(lambda feats: cut_lineage(mean_brier(feats)), sets))
+    base = briers[0].withColumnRenamed("brier", "baseline_brier")
+    parts = [b.select("league", F.lit(name).alias("feature"), F.col("brier").alias("brier_without"))
+             for name, b in zip(fn, briers[1:])]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
