@@ -31,6 +31,7 @@ CASES = {
     "margin_leaders": (silver.margin_leaders, season.MARGIN_LEADERS_SQL),
     "temporal_split": (silver.temporal_split, conform.TEMPORAL_SPLIT_SQL),
     "provider_distribution": (feed_jobs.provider_distribution, lines.PROVIDER_DISTRIBUTION_SQL),
+    "line_integrity": (feed_jobs.line_integrity, lines.LINE_INTEGRITY_SQL),
 }
 
 

@@ -129,3 +129,29 @@ WITH c AS ({LINE_CONSENSUS_SQL})
 SELECT n_providers, count(*) AS games, (SELECT avg(n_providers) FROM c) AS mean_providers
 FROM c GROUP BY n_providers
 """
+
+
+def _feed_games_sql():
+    from tipoff.sources.feed import FEED_GAMES_SQL
+    return FEED_GAMES_SQL
+
+
+# One-row audit of feed lines against feed games.
+LINE_INTEGRITY_SQL = f"""
+WITH g AS (SELECT DISTINCT game_id FROM ({_feed_games_sql()})),
+l AS ({_feed_lines_sql()}),
+q AS (SELECT * FROM l WHERE provider IS NOT NULL),
+quoted AS (SELECT DISTINCT game_id FROM q),
+counts AS (
+  SELECT (SELECT count(*) FROM g) AS games,
+         (SELECT count(*) FROM g WHERE game_id IN (SELECT game_id FROM quoted)) AS games_with_lines,
+         (SELECT count(DISTINCT game_id) FROM l WHERE game_id NOT IN (SELECT game_id FROM g)) AS orphan_line_games,
+         (SELECT count(DISTINCT provider) FROM q) AS providers,
+         (SELECT avg(CASE WHEN spread IS NULL THEN 1.0 ELSE 0.0 END) FROM q) AS spread_null_rate,
+         (SELECT avg(CASE WHEN over_under IS NULL THEN 1.0 ELSE 0.0 END) FROM q) AS over_under_null_rate)
+SELECT games, games_with_lines, games - games_with_lines AS games_without_lines, orphan_line_games,
+       CASE WHEN games = 0 THEN NULL ELSE CAST(games_with_lines AS DOUBLE) / games END AS coverage,
+       providers, CAST(spread_null_rate AS DOUBLE) AS spread_null_rate,
+       CAST(over_under_null_rate AS DOUBLE) AS over_under_null_rate
+FROM counts
+"""
