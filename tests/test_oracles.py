@@ -32,6 +32,7 @@ CASES = {
     "temporal_split": (silver.temporal_split, conform.TEMPORAL_SPLIT_SQL),
     "provider_distribution": (feed_jobs.provider_distribution, lines.PROVIDER_DISTRIBUTION_SQL),
     "line_integrity": (feed_jobs.line_integrity, lines.LINE_INTEGRITY_SQL),
+    "feed_coverage": (feed_jobs.feed_coverage, resolve.FEED_COVERAGE_SQL),
 }
 
 

@@ -155,3 +155,17 @@ names AS ({FEED_TEAM_NAMES_SQL})
 SELECT n.feed_name, n.feed_team_id, c.team_id, c.team_id IS NOT NULL AS mapped
 FROM names n LEFT JOIN cand c ON c.norm = {_norm_sql('n.feed_name')}
 """
+
+# Per season: last-arrival team-game rows, distinct games and distinct mapped canonical teams.
+FEED_COVERAGE_SQL = f"""
+WITH tg AS (
+  SELECT gameId AS game_id, teamId AS team_id, season FROM (
+    SELECT *, row_number() OVER (PARTITION BY gameId, teamId ORDER BY fetched_at DESC) AS rn
+    FROM feed_team_games)
+  WHERE rn = 1),
+ids AS (SELECT feed_team_id, min(team_id) AS canonical_id FROM ({TEAM_ID_MAP_SQL}) WHERE mapped
+        GROUP BY feed_team_id)
+SELECT season, count(*) AS rows, count(DISTINCT game_id) AS games, count(DISTINCT ids.canonical_id) AS mapped_teams
+FROM tg LEFT JOIN ids ON tg.team_id = ids.feed_team_id
+GROUP BY season
+"""
