@@ -33,6 +33,7 @@ CASES = {
     "provider_distribution": (feed_jobs.provider_distribution, lines.PROVIDER_DISTRIBUTION_SQL),
     "line_integrity": (feed_jobs.line_integrity, lines.LINE_INTEGRITY_SQL),
     "feed_coverage": (feed_jobs.feed_coverage, resolve.FEED_COVERAGE_SQL),
+    "conform_feed_games": (feed_jobs.conform_feed_games, resolve.CONFORM_FEED_GAMES_SQL),
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.expr import normalized_name, null_pair_high, null_pair_low
-from tipoff.sources.feed import game_day
+from tipoff.sources.feed import FEED_GAMES_SQL, game_day
 
 
 def feed_team_names(games_raw: DataFrame, team_games_raw: DataFrame, lines_raw: DataFrame) -> DataFrame:
@@ -169,3 +169,18 @@ SELECT season, count(*) AS rows, count(DISTINCT game_id) AS games, count(DISTINC
 FROM tg LEFT JOIN ids ON tg.team_id = ids.feed_team_id
 GROUP BY season
 """
+
+# Feed games with canonical home and away ids (smallest mapped id per feed id), game date and pair.
+CONFORM_FEED_GAMES_SQL = f"""
+WITH g AS ({FEED_GAMES_SQL}),
+ids AS (SELECT feed_team_id, min(team_id) AS canonical_id FROM ({TEAM_ID_MAP_SQL}) WHERE mapped
+        GROUP BY feed_team_id)
+SELECT g.game_id, g.season, g.start_date, TRY_CAST(substr(g.start_date, 1, 10) AS DATE) AS game_date,
+       g.home_team_id, g.away_team_id, h.canonical_id AS home_canonical_id, a.canonical_id AS away_canonical_id,
+       CASE WHEN h.canonical_id IS NULL OR a.canonical_id IS NULL THEN NULL
+            ELSE least(h.canonical_id, a.canonical_id) END AS team_low,
+       CASE WHEN h.canonical_id IS NULL OR a.canonical_id IS NULL THEN NULL
+            ELSE greatest(h.canonical_id, a.canonical_id) END AS team_high,
+       g.home_score, g.away_score, g.status
+FROM g LEFT JOIN ids h ON g.home_team_id = h.feed_team_id LEFT JOIN ids a ON g.away_team_id = a.feed_team_id
+"""
