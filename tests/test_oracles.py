@@ -34,6 +34,7 @@ CASES = {
     "line_integrity": (feed_jobs.line_integrity, lines.LINE_INTEGRITY_SQL),
     "feed_coverage": (feed_jobs.feed_coverage, resolve.FEED_COVERAGE_SQL),
     "conform_feed_games": (feed_jobs.conform_feed_games, resolve.CONFORM_FEED_GAMES_SQL),
+    "conform_feed_lines": (feed_jobs.conform_feed_lines, resolve.CONFORM_FEED_LINES_SQL),
 }
 
 

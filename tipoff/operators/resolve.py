@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.expr import normalized_name, null_pair_high, null_pair_low
-from tipoff.sources.feed import FEED_GAMES_SQL, game_day
+from tipoff.sources.feed import FEED_GAMES_SQL, FEED_LINES_SQL, game_day
 
 
 def feed_team_names(games_raw: DataFrame, team_games_raw: DataFrame, lines_raw: DataFrame) -> DataFrame:
@@ -184,3 +184,18 @@ SELECT g.game_id, g.season, g.start_date, TRY_CAST(substr(g.start_date, 1, 10) A
        g.home_score, g.away_score, g.status
 FROM g LEFT JOIN ids h ON g.home_team_id = h.feed_team_id LEFT JOIN ids a ON g.away_team_id = a.feed_team_id
 """
+
+# Provider quotes with canonical home and away ids, game date and pair.
+CONFORM_FEED_LINES_SQL = f"""
+WITH l AS ({FEED_LINES_SQL}),
+ids AS (SELECT feed_team_id, min(team_id) AS canonical_id FROM ({TEAM_ID_MAP_SQL}) WHERE mapped
+        GROUP BY feed_team_id)
+SELECT l.game_id, l.provider, l.season, TRY_CAST(substr(l.start_date, 1, 10) AS DATE) AS game_date,
+       h.canonical_id AS home_canonical_id, a.canonical_id AS away_canonical_id,
+       CASE WHEN h.canonical_id IS NULL OR a.canonical_id IS NULL THEN NULL
+            ELSE least(h.canonical_id, a.canonical_id) END AS team_low,
+       CASE WHEN h.canonical_id IS NULL OR a.canonical_id IS NULL THEN NULL
+            ELSE greatest(h.canonical_id, a.canonical_id) END AS team_high,
+       l.spread, l.spread_open, l.over_under
+FROM l LEFT JOIN ids h ON l.home_team_id = h.feed_team_id LEFT JOIN ids a ON l.away_team_id = a.feed_team_id
+"""
