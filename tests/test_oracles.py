@@ -35,6 +35,7 @@ CASES = {
     "feed_coverage": (feed_jobs.feed_coverage, resolve.FEED_COVERAGE_SQL),
     "conform_feed_games": (feed_jobs.conform_feed_games, resolve.CONFORM_FEED_GAMES_SQL),
     "conform_feed_lines": (feed_jobs.conform_feed_lines, resolve.CONFORM_FEED_LINES_SQL),
+    "normalize_names": (silver.normalize_names, conform.NORMALIZE_NAMES_SQL),
 }
 
 

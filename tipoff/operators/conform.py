@@ -244,3 +244,12 @@ TEMPORAL_SPLIT_SQL = f"""
 SELECT *, CASE WHEN league LIKE 'M%' AND season = 2025 THEN 'holdout' ELSE 'train' END AS split
 FROM ({PAIR_LABELS_SQL})
 """
+
+# Every team name and alias with its normalised matching key.
+NORMALIZE_NAMES_SQL = """
+SELECT source, team_id, raw_name,
+       trim(regexp_replace(replace(lower(coalesce(raw_name, '')), '&', ' and '), '[^a-z0-9]+', ' ', 'g')) AS norm
+FROM (SELECT 'name' AS source, TeamID AS team_id, TeamName AS raw_name FROM teams
+      UNION ALL
+      SELECT 'spelling', TeamID, TeamNameSpelling FROM team_spellings)
+"""
