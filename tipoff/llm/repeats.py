@@ -226,9 +226,10 @@ def repeated_spans(documents: DataFrame, least: int = LEAST, crowded: int = CROW
     """
     keyed = documents.select(text_key(F.col("text")).alias("text_id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     sampled = sample_contexts(keyed, least).repartition("key")
-    shared = sampled.groupBy("key").agg(F.count("*").alias("places"), F.min("context").alias("lowest"), F.max("context").alias("highest"))
-    found = sampled.join(shared.filter("places > 1 or key is null"), "key", "left").filter("repeated or places > 1")
-    differing = F.coalesce(F.col("lowest") != F.col("highest"), F.lit(False))
+    place = F.struct("context", "text_id", "start", "size", "repeated")  # all columns, so that both sides share one shuffle
+    shared = sampled.groupBy("key").agg(F.count("*").alias("places"), F.min(place).alias("lowest"), F.max(place).alias("highest"))
+    found = sampled.join(shared, "key").filter("repeated or places > 1")
+    differing = F.col("lowest.context") != F.col("highest.context")
     found = cut_lineage(found.select("key", "context", "text_id", "start", "size", "repeated", differing.alias("differing")))
 
     whole = found.filter("repeated or not differing").select("text_id", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("last"))
