@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tipoff.operators import brackets
 
@@ -101,3 +102,10 @@ def test_pair_table_probabilities_drive_the_odds(spark):
         "season bigint, team_low bigint, team_high bigint, Pred double")
     rows = brackets.bracket_odds(seeds, slots, pair_probs=pairs).collect()
     _check(rows, _enumerate(), 1e-12)
+
+
+@pytest.mark.parametrize("n,r,p", [(3, 0.5, 2 / 3), (4, 0.6, 0.4), (5, 0.617, 0.267581), (6, 0.5, 0.3125), (7, -0.7, 0.079917)])
+def test_correlation_p_value(spark, n, r, p):
+    """For 1, 2 and 4 degrees of freedom the p-value has a closed form; the others are integrals of the t density."""
+    found = spark.range(1).select(brackets._t_two_sided_p(F.lit(float(r)), F.lit(n)).alias("p")).first()["p"]
+    assert found == pytest.approx(p, abs=2e-4)

@@ -23,6 +23,9 @@ def _training(spark, n=240, seed=7):
 
 def _brier_and_base(model, df):
     data = models.assemble(df)
+    if hasattr(model, "score"):
+        row = data.agg(F.avg(F.pow(model.score() - F.col("label"), 2)).alias("b"), F.avg("label").alias("base")).first()
+        return row["b"], row["base"]
     scored = model.setProbabilityCol("_p").setPredictionCol("_y").setRawPredictionCol("_r").transform(data)
     row = scored.agg(F.avg(F.pow(models.vector_to_array("_p")[1] - F.col("label"), 2)).alias("b"),
                      F.avg("label").alias("base")).first()
@@ -39,11 +42,18 @@ def test_logistic_beats_base_rate(spark):
 def test_boosted_trees_beat_base_rate(spark):
     df = _training(spark)
     model = models.fit_trees(models.assemble(df), 40)
-    assert model.getNumTrees == 40
+    assert len(model.leaves) == 40
     brier, base = _brier_and_base(model, df)
     assert brier < base * (1 - base)
 
 
+def test_boosted_trees_beat_base_rate_on_held_out_pairs(spark):
+    df = _training(spark, n=900)
+    model = models.fit_trees(models.assemble(df.where("season < 2019")), 150)
+    brier, base = _brier_and_base(model, df.where("season >= 2019"))
+    assert brier < 0.8 * base * (1 - base)
+
+
 def test_no_model_for_one_class_or_no_rows(spark):
     df = _training(spark).withColumn("target_low_wins", F.lit(1).cast("bigint"))
     assert models.fit_logistic(models.assemble(df)) is None

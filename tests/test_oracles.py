@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from duckdb_rows import assert_same_rows, duck
 from tipoff.operators import checks, conform, lines, resolve, season
 from tipoff.plans import analysis
 from tipoff.plans import feed as feed_jobs

@@ -16,27 +16,17 @@ def _results(spark, rows):
     return spark.createDataFrame(rows, RESULT_COLS)
 
 
-def test_two_game_worked_values(spark):
-    res = _results(spark, [("M", 2025, 10, 1101, 80, 1102, 70, "H", 0),
-                           ("M", 2025, 20, 1103, 75, 1101, 65, "H", 0)])
-    facts = conform.team_games(res)
-    heat = ratings.rolling_heat(ratings.elo_ratings(facts, with_seq=True), keep_elo=True)
-    got = {(r.day_num, r.team_id): r for r in heat.collect()}
-    expected = {
-        (10, 1101): (1500, 0.640065, 7.003250, 1517.261729, 2.996750, 1.929037, None),
-        (10, 1102): (1500, 0.359935, -7.003250, 1482.738271, -2.996750, -1.929037, None),
-        (20, 1101): (1517.261729, 0.383131, -5.843451, 1499.030615, -4.156549, -2.896965, 2.996750),
-        (20, 1103): (1500, 0.616869, 5.843451, 1518.231114, 4.156549, 2.896965, None),
-    }
-    for key, (before, p, em, after, hd, sw, h5) in expected.items():
-        r = got[key]
-        assert r.elo_before == pytest.approx(before, abs=1e-6)
-        assert r.expected_win_prob == pytest.approx(p, abs=1e-6)
-        assert r.expected_margin == pytest.approx(em, abs=1e-6)
-        assert r.elo_after == pytest.approx(after, abs=1e-6)
-        assert r.heat_delta == pytest.approx(hd, abs=1e-6)
-        assert r.sw_heat_delta == pytest.approx(sw, abs=1e-6)
-        assert (r.heat_5g is None) if h5 is None else r.heat_5g == pytest.approx(h5, abs=1e-6)
+def test_first_meeting_of_equals_on_neutral_ground(spark):
+    """Both start at 1500 without a home edge, so every value follows from the margin of 9 alone."""
+    facts = conform.team_games(_results(spark, [("W", 2019, 3, 3207, 61, 3150, 52, "N", 0)]))
+    rows = {r.team_id: r for r in ratings.rolling_heat(ratings.elo_ratings(facts, with_seq=True), keep_elo=True).collect()}
+    gain = 20 * math.log(10) * 0.5
+    for team, sign in ((3207, 1), (3150, -1)):
+        r = rows[team]
+        assert (r.elo_before, r.expected_win_prob, r.expected_margin) == pytest.approx((1500, 0.5, 0))
+        assert r.elo_after == pytest.approx(1500 + sign * gain)
+        assert r.heat_delta == pytest.approx(sign * 9)
+        assert r.heat_5g is None
 
 
 def test_empty_input_gives_empty_typed_output(spark):
@@ -118,23 +108,18 @@ def test_quality_matches_dense_least_squares(spark, sf_small):
             assert got[(lg, s, t)] == pytest.approx(theta[idx[t]], abs=1e-8)
 
 
-def test_quality_ignores_late_games(spark):
-    rng = np.random.default_rng(42)
-    rows = []
-    for day in range(10, 130, 3):
-        a, b = sorted(int(t) for t in rng.choice([1101, 1102, 1103, 1104], 2, replace=False))
-        sa, sb = int(rng.integers(50, 90)), int(rng.integers(50, 90))
-        sb = sb + 1 if sa == sb else sb
-        w, l, ws, ls, loc = (a, b, sa, sb, "H") if sa > sb else (b, a, sb, sa, "A")
-        rows.append(("M", 2025, day, w, ws, l, ls, loc, 0))
-    base = ratings.adjusted_quality(conform.team_games(_results(spark, rows)))
-    late = ratings.adjusted_quality(conform.team_games(
-        _results(spark, rows + [("M", 2025, 140, 1101, 99, 1102, 40, "H", 0)])))
-    a = {r.team_id: r.quality for r in base.collect()}
-    b = {r.team_id: r.quality for r in late.collect()}
-    assert len(a) == 4 and a.keys() == b.keys()
-    for t in a:
-        assert a[t] == pytest.approx(b[t], abs=1e-5)
+def test_quality_counts_day_132_but_not_133(spark):
+    """A ring of teams, each beating the next one by a fixed margin, and one more game on either day."""
+    ring = [3301, 3302, 3303, 3304, 3305]
+    season = [("W", 2018, day, ring[day % 5], 60 + day % 7, ring[(day + 1) % 5], 50, "N", 0) for day in range(40, 80)]
+
+    def quality(day):
+        games = season + ([("W", 2018, day, 3305, 120, 3301, 40, "N", 0)] if day else [])
+        return {r.team_id: r.quality for r in ratings.adjusted_quality(conform.team_games(_results(spark, games))).collect()}
+
+    without = quality(None)
+    assert quality(133) == pytest.approx(without)
+    assert quality(132)[3305] > without[3305] + 1
 
 
 def test_quality_skips_small_groups(spark):

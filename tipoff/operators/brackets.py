@@ -179,14 +179,18 @@ def _t_two_sided_p(r, n):
     df = n - 2
     theta = F.abs(F.atan2(r, F.sqrt(F.greatest(F.lit(1.0) - r * r, F.lit(0.0)))))
     c2 = F.cos(theta) * F.cos(theta)
+    def further(first, last):
+        """Numbers of the terms after the first one; none if ``last`` is below ``first``."""
+        return F.when(last >= first, F.sequence(F.lit(first), last.cast("int"))).otherwise(F.array().cast("array<int>"))
+
     even_terms = F.aggregate(
-        F.sequence(F.lit(1), F.greatest((df - 2) / 2, F.lit(0)).cast("int")),
+        further(1, F.floor((df - 2) / 2)),
         F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
         lambda acc, k: F.struct((acc["term"] * (2 * k - 1) / (2 * k) * c2).alias("term"),
                                 (acc["total"] + acc["term"] * (2 * k - 1) / (2 * k) * c2).alias("total")),
         lambda acc: acc["total"])
     odd_terms = F.aggregate(
-        F.sequence(F.lit(2), F.greatest((df - 1) / 2, F.lit(1)).cast("int")),
+        further(2, F.floor((df - 1) / 2)),
         F.struct(F.cos(theta).alias("term"), F.cos(theta).alias("total")),
         lambda acc, k: F.struct((acc["term"] * (2 * k - 2) / (2 * k - 1) * c2).alias("term"),
                                 (acc["total"] + acc["term"] * (2 * k - 2) / (2 * k - 1) * c2).alias("total")),

@@ -1,8 +1,7 @@
-"""Win-probability models with Spark MLlib: trees, logistic regression, blend and calibration.
+"""Win-probability models: boosted trees, logistic regression, blend and calibration.
 
 One model pair per league.  Training sets are tournament pairs (small next
-to the rating inputs), so each fit is an MLlib job over a cached frame; the
-many fits of walk-forward folds and ablations are submitted from a small
+to the rating inputs), so all trees of a fit grow in one task; the many fits of walk-forward folds and ablations are submitted from a small
 thread pool so that Spark runs them side by side, as ``CrossValidator``
 does with its ``parallelism`` setting.  Only fitted parameters live on the
 driver; scoring is a ``transform`` over the distributed pair table.
@@ -13,13 +12,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipoff.operators import boosting
 from tipoff.operators.evaluation import clip_margin
 from tipoff.operators.features import FEATURE_NAMES
 
@@ -75,18 +75,13 @@ def _classes(train: DataFrame):
 
 def fit_trees(train: DataFrame, n_trees: int, p: TreeParams = TreeParams(), max_depth: int | None = None,
               step_size: float | None = None, min_child: int | None = None):
-    """Boosted trees, or None with no rows or one class.
-
-    All ``n_trees`` rounds are fitted: MLlib's validation stop has a patience
-    of one round, and at a 0.03 rate it ends after the first tree.
-    """
+    """Boosted trees with all ``n_trees`` rounds, or None with no rows or one class."""
     n, two = _classes(train)
     if n == 0 or not two:
         return None
-    gbt = GBTClassifier(maxIter=n_trees, maxDepth=max_depth or p.max_depth, stepSize=step_size or p.step_size,
-                        subsamplingRate=p.subsample, featureSubsetStrategy=str(p.column_sample),
-                        minInstancesPerNode=min_child or p.min_child, seed=p.seed)
-    return gbt.fit(train)
+    return boosting.fit(train, rounds=n_trees, depth=max_depth or p.max_depth, rate=step_size or p.step_size,
+                        rows_share=p.subsample, columns_share=p.column_sample,
+                        min_child=min_child or p.min_child, seed=p.seed)
 
 
 def fit_logistic(train: DataFrame, inverse_strength: float = 0.5):
@@ -99,16 +94,11 @@ def fit_logistic(train: DataFrame, inverse_strength: float = 0.5):
     return lr.fit(train)
 
 
-ROWS_PER_PARTITION = 200_000
-
-
 def fit_blend(train: DataFrame, league: str, params: BlendParams = BlendParams(),
               features=FEATURE_NAMES, trees: bool = True) -> Blend:
     data = assemble(train.where(F.col("target_low_wins").isNotNull()), features).select("features", "label")
-    # Boosting runs several small jobs per round; a training set of tournament
-    # pairs fits in one partition, larger ones get one partition per ROWS_PER_PARTITION.
+    data = data.cache()
     n = data.count()
-    data = data.repartition(max(1, -(-n // ROWS_PER_PARTITION))).cache()
     try:
         trees = fit_trees(data, params.trees.trees_for(league), params.trees) if trees else None
         logistic = fit_logistic(data, params.inverse_strength)
@@ -129,8 +119,7 @@ def blend_scores(df: DataFrame, blend: Blend | None, params: BlendParams = Blend
     data = assemble(df, blend.features)
     t = l = F.lit(0.5)
     if blend.trees is not None:
-        data = blend.trees.setProbabilityCol("_pt").setPredictionCol("_yt").setRawPredictionCol("_rt").transform(data)
-        t = _p1("_pt")
+        t = blend.trees.score()
     if blend.logistic is not None:
         data = blend.logistic.setProbabilityCol("_pl").setPredictionCol("_yl").setRawPredictionCol("_rl").transform(data)
         l = _p1("_pl")
@@ -140,8 +129,7 @@ def blend_scores(df: DataFrame, blend: Blend | None, params: BlendParams = Blend
 
 
 def run_side_by_side(spark, tasks):
-    """Runs independent fits side by side.  Each boosted fit is a chain of
-    small jobs that mostly waits on scheduling, so up to two fits per core."""
+    """Runs independent fits side by side, up to two per core."""
     workers = max(1, min(16, 2 * spark.sparkContext.defaultParallelism, len(tasks)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(lambda f: f(), tasks))
@@ -306,14 +294,15 @@ def model_fit_summary(training: DataFrame, blends: dict, params: BlendParams = B
     spark = training.sparkSession
     rows = []
     for lg, blend in blends.items():
-        model = blend.trees if member == "trees" else blend.logistic
+        own = Blend(lg, blend.features, blend.trees if member == "trees" else None,
+                    blend.logistic if member == "logistic" else None)
         data = training.where((F.col("league") == lg) & F.col("target_low_wins").isNotNull())
         brier = None
-        if model is not None:
-            scored = model.setProbabilityCol("_p").setPredictionCol("_y").setRawPredictionCol("_r") \
-                .transform(assemble(data, blend.features))
-            brier = scored.agg(F.avg(F.pow(_p1("_p") - F.col("label"), 2))).first()[0]
-        rows.append((lg, model is not None, blend.n_train, brier))
+        if own.present:
+            weight = BlendParams(tree_weight=1.0 if member == "trees" else 0.0)
+            scored = blend_scores(data, own, weight)
+            brier = scored.agg(F.avg(F.pow(F.col("raw_pred") - F.col("target_low_wins"), 2))).first()[0]
+        rows.append((lg, own.present, blend.n_train, brier))
     return spark.createDataFrame(rows, "league string, model_present boolean, n_train bigint, train_brier double")
 
 
@@ -325,7 +314,7 @@ def feature_importance(blends: dict) -> DataFrame:
     for lg, blend in blends.items():
         if blend.trees is None:
             continue
-        imp = blend.trees.featureImportances.toArray()
+        imp = blend.trees.importances
         total = float(imp.sum()) or 1.0
         rows += [(lg, name, round(float(v) / total, 6)) for name, v in zip(blend.features, imp)]
     df = spark.createDataFrame(rows, "league string, feature string, importance double")

@@ -45,7 +45,7 @@ def _write(df: DataFrame, path: str, partition_by=None) -> int:
 def _publish(st: Stages, run_dir: str, counts: dict) -> DataFrame:
     """Writes silver facts, gold tables and predictions; returns the written predictions."""
     spark = st.spark
-    counts["game_fact"] = _write(st.facts.where(F.col("row_quality_pass")), layer_path(run_dir, "silver", "game_fact"),
+    counts["game_fact"] = _write(st.facts, layer_path(run_dir, "silver", "game_fact"),
                                  ["league", "season"])
     counts["team_season_features"] = _write(st.team, layer_path(run_dir, "gold", "team_season_features"))
     from tipoff.operators.conform import game_summary
@@ -54,7 +54,7 @@ def _publish(st: Stages, run_dir: str, counts: dict) -> DataFrame:
     preds_path = layer_path(run_dir, "gold", "predictions")
     counts["predictions"] = _write(st.predictions, preds_path)
     preds = spark.read.parquet(preds_path)
-    preds.coalesce(1).write.mode("overwrite").option("header", True).csv(layer_path(run_dir, "report", "predictions_csv"))
+    preds.write.mode("overwrite").option("header", True).csv(layer_path(run_dir, "report", "predictions_csv"))
     features.feature_completeness(st.pair_features).coalesce(1).write.mode("overwrite") \
         .json(layer_path(run_dir, "report", "feature_completeness"))
     return preds

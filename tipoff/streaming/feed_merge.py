@@ -17,6 +17,7 @@ the table with ``foreachBatch``:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,13 @@ LOG = "_versions"
 
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table's versions; None before the first one.  Any other read error is raised."""
     try:
         return spark.read.parquet(f"{table_dir}/{LOG}")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
