@@ -30,7 +30,7 @@ GROUP_CHARS = 8_000_000
 #: A sequence with more free room than this is filled by cutting.
 SPARE = 16
 #: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -64,27 +64,31 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit integers."""
-        split = [(text.lower() if is_latin(text) else text).replace("\n", " ").split(" ")
-                 for text in texts]
+        latin = list(map(is_latin, texts))
+        split = [(text.lower() if plain else text).replace("\n", " ").split(" ")
+                 for text, plain in zip(texts, latin)]
         if len(self._ids) > REMEMBERED:
             self._ids.clear()
-        self._learn(set().union(*split).difference(self._ids))
+        self._learn_latin(set().union(*(words for words, plain in zip(split, latin) if plain)).difference(self._ids))
+        for word in set().union(*(words for words, plain in zip(split, latin) if not plain)).difference(self._ids):
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids  # composed and lowered by its own rules
+            self._ids[word] = self._packed(ids)
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
-    def _learn(self, words: set[str]) -> None:
-        ids, made_of, runs = self._ids, {}, set()
-        for word in words:
-            if not is_latin(word):  # composed and lowered by the tokenizer's own rules
-                ids[word] = self._packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-            elif word.isalpha() and word.islower():
-                runs.add(word)
-            else:
-                made_of[word] = parts = tuple(self._split.findall(word.lower()))
-                runs.update(parts)
+    def _learn_latin(self, words: set[str]) -> None:
+        """Remember lower-case words of Latin-1 letters, digits and signs."""
+        ids = self._ids
+        runs = set(filter(str.isalpha, words))
+        others = words.difference(runs)
+        ended = [word for word in others if word[-1:] in (".", ",") and word[:-1].isalpha()]
+        made_of = {word: tuple(self._split.findall(word)) for word in others.difference(ended)}
+        runs.update(".,", (word[:-1] for word in ended), *made_of.values())
         new = list(runs.difference(ids))
         spelled = [run if run.isascii() and run.isprintable() else "".join(map(self._letters.__getitem__, run.encode())) for run in new]
         for run, encoding in zip(new, self._merges.encode_batch_fast(spelled, add_special_tokens=False)):
             ids[run] = self._packed(encoding.ids)
+        for word in ended:
+            ids[word] = ids[word[:-1]] + ids[word[-1]]
         for word, parts in made_of.items():
             ids[word] = b"".join([ids[part] for part in parts])
 
@@ -157,7 +161,7 @@ def tokenize_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer_di
 
     def pieces(batches):
         encoder = load_encoder(tokenizer_dir)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=2 << 20):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts_of(batch))):
                 ids += end
