@@ -9,6 +9,7 @@ they stand.  A fingerprint keeps the anchors with the smallest hashes.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,13 +87,17 @@ def likeness(one: Column, other: Column) -> Column:
     Looks at the smallest anchors of both texts together, which are a random sample of
     all of them.  Two empty texts are alike; an empty one is like no other.
     """
-    own, others = codes(one), codes(other)
-    least = F.slice(F.array_sort(F.array_union(own, others)), 1, KEPT)
-    jaccard = F.size(F.array_intersect(F.array_intersect(least, own), others)) / F.size(least)
-    return F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(2 * jaccard / (1 + jaccard))
+    @F.pandas_udf("double")
+    def alike(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series([likeness_of(a, b) for a, b in zip(first, second)], dtype="float64")
 
+    return alike(one, other)
 
-def codes(fingerprint: Column) -> Column:
-    """The anchor hashes of a fingerprint as an array of text."""
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(1), (F.length(fingerprint) / 8).cast("int")) - 1)
-    return F.transform(starts, lambda k: F.substring(fingerprint, (8 * k + 1).cast("int"), F.lit(8)))
+
+def likeness_of(one: str, other: str) -> float:
+    if one == other or not one or not other:
+        return float(one == other)
+    own, others = ({value[at:at + 8] for at in range(0, len(value), 8)} for value in (one, other))
+    least = sorted(own | others)[:KEPT]
+    jaccard = len(own & others & set(least)) / len(least)
+    return 2 * jaccard / (1 + jaccard)
