@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tipoff.operators import models
+from tipoff.operators import models, trials
 from tipoff.operators.features import FEATURE_NAMES
 
 
@@ -100,7 +100,7 @@ def test_isotonic_skips_small_leagues(spark):
 def test_walk_forward_never_sees_its_own_season(spark):
     df = _training(spark, n=480)
     params = models.BlendParams(trees=models.TreeParams(trees_men=3, trees_women=3))
-    walk = models.walk_forward(df, params, folds=(2019, 2020, 2021), min_rows=50)
+    walk = trials.walk_forward(df, params, folds=(2019, 2020, 2021), min_rows=50)
     rows = walk.collect()
     assert {r["fold_season"] for r in rows} == {2019, 2020, 2021}
     expected = df.where(F.col("season").isin(2019, 2020, 2021)).count()
@@ -120,3 +120,33 @@ def test_calibration_join_equals_linear_interpolation(spark):
     assert len(got) == len(asked)
     for x, y in got:
         assert y == pytest.approx(float(np.interp(x, xs, ys)), abs=1e-12)
+
+
+def test_trial_logistic_equals_the_library_fit(spark):
+    df = _training(spark)
+    model = models.fit_logistic(models.assemble(df))
+    rows = model.setProbabilityCol("_p").transform(models.assemble(df)).select("features", "label", "_p").collect()
+    inputs, labels = np.array([r["features"].toArray() for r in rows]), np.array([r["label"] for r in rows])
+    assert trials.logistic_scores(inputs, labels, inputs, 0.5) == pytest.approx([r["_p"][1] for r in rows], abs=1e-4)
+
+
+def test_grid_search_scores_each_setting_as_its_own_fit(spark):
+    df = _training(spark, n=480)
+    grid = trials.grid_search(df, (2019, 2020), (3, 6), (2, 3), (0.1,), (1, 5)).collect()
+    assert len(grid) == 8 and sum(r["best"] for r in grid) == 1
+    assert next(r for r in grid if r["best"])["cv_brier"] == min(r["cv_brier"] for r in grid)
+    one = next(r for r in grid if (r["n_trees"], r["max_depth"], r["min_child_weight"]) == (3, 2, 5))
+    params = models.BlendParams(trees=models.TreeParams(3, 3, max_depth=2, step_size=0.1, min_child=5))
+    folds = {}
+    for r in trials.walk_forward(df, params, (2019, 2020)).collect():
+        folds.setdefault(r["fold_season"], []).append((r["raw_pred"] - r["target_low_wins"]) ** 2)
+    assert one["cv_brier"] == pytest.approx(np.mean([np.mean(v) for v in folds.values()]))
+
+
+def test_ablation_shows_which_input_helps(spark):
+    df = _training(spark, n=900)
+    params = models.BlendParams(trees=models.TreeParams(trees_men=40, trees_women=40, step_size=0.1))
+    rows = {r["feature"]: r for r in trials.feature_ablation(df, params, FEATURE_NAMES[:4], (2020, 2021)).collect()}
+    assert set(rows) == set(FEATURE_NAMES[:4])
+    assert max(rows.values(), key=lambda r: r["delta"])["feature"] == FEATURE_NAMES[0]
+    assert all(r["delta"] == pytest.approx(r["brier_without"] - r["baseline_brier"]) for r in rows.values())

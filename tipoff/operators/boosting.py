@@ -31,10 +31,11 @@ class BoostedTrees:
     leaves: np.ndarray
     importances: np.ndarray
 
-    def probability(self, inputs: np.ndarray) -> np.ndarray:
+    def probability(self, inputs: np.ndarray, trees: int | None = None) -> np.ndarray:
+        """Win probabilities by all trees, or by the first ``trees`` of them."""
         rows, total = np.arange(len(inputs)), np.full(len(inputs), self.base)
         inner = self.features.shape[1]
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
+        for features, thresholds, leaves in zip(self.features[:trees], self.thresholds[:trees], self.leaves[:trees]):
             node = np.zeros(len(inputs), dtype=np.int64)
             while len(node) and node[0] < inner:
                 node = 2 * node + 1 + (inputs[rows, features[node]] > thresholds[node])

@@ -1,10 +1,10 @@
 """Win-probability models: boosted trees, logistic regression, blend and calibration.
 
 One model pair per league.  Training sets are tournament pairs (small next
-to the rating inputs), so all trees of a fit grow in one task; the many fits of walk-forward folds and ablations are submitted from a small
-thread pool so that Spark runs them side by side, as ``CrossValidator``
-does with its ``parallelism`` setting.  Only fitted parameters live on the
-driver; scoring is a ``transform`` over the distributed pair table.
+to the rating inputs), so all trees of a fit grow in one task, and the fits
+of several leagues run side by side.  Only fitted parameters live on the
+driver; scoring is a ``transform`` over the distributed pair table.  The
+many fits of walk-forward folds are one Spark job in ``trials``.
 """
 
 from __future__ import annotations
@@ -164,40 +164,6 @@ def score_by_league(df: DataFrame, blends: dict, params: BlendParams = BlendPara
 FOLD_SEASONS = tuple(range(2019, 2026))
 
 
-def walk_forward(training: DataFrame, params: BlendParams = BlendParams(), folds=FOLD_SEASONS,
-                 min_rows: int = 50, features=FEATURE_NAMES, trees: bool = True) -> DataFrame:
-    """Raw blended predictions of each fold season from a model of earlier seasons only."""
-    data = training.where(F.col("target_low_wins").isNotNull()).cache()
-    counts = {(r["league"], r["season"]): r["n"] for r in
-              data.groupBy("league", "season").agg(F.count(F.lit(1)).alias("n")).collect()}
-    tasks, keys = [], []
-    for lg in sorted({k[0] for k in counts}):
-        for s in folds:
-            before = sum(n for (l2, s2), n in counts.items() if l2 == lg and s2 < s)
-            if before < min_rows or counts.get((lg, s), 0) == 0:
-                continue
-            keys.append((lg, s))
-            tasks.append(lambda lg=lg, s=s: fit_blend(
-                data.where((F.col("league") == lg) & (F.col("season") < s)), lg, params, features, trees))
-    blends = run_side_by_side(training.sparkSession, tasks) if tasks else []
-    parts = []
-    for (lg, s), blend in zip(keys, blends):
-        if not blend.present:
-            continue
-        rows = data.where((F.col("league") == lg) & (F.col("season") == s))
-        parts.append(blend_scores(rows, blend, params).select(
-            "league", F.lit(s).cast("bigint").alias("fold_season"), "team_low", "team_high", "target_low_wins",
-            "raw_pred"))
-    if not parts:
-        return training.sparkSession.createDataFrame(
-            [], "league string, fold_season bigint, team_low bigint, team_high bigint, target_low_wins bigint, "
-                "raw_pred double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def isotonic_knots(preds: DataFrame, min_rows: int = 20, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
     """Per league: the monotone fit at every distinct raw score, values bounded to [lo, hi]."""
     spark = preds.sparkSession

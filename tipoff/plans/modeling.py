@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.operators import conform, features, lines, models, ratings, resolve, season
+from tipoff.operators import conform, features, lines, models, ratings, resolve, season, trials
 from tipoff.session import cut_lineage
 from tipoff.sources import feed
 from tipoff.sources.tables import RAW_TABLES, TableSet, table_path
@@ -157,7 +157,7 @@ class Stages:
 
     @cached_property
     def walk_forward(self) -> DataFrame:
-        return self.reuse("walk_forward", lambda: cut_lineage(models.walk_forward(self.training, self.params)))
+        return self.reuse("walk_forward", lambda: cut_lineage(trials.walk_forward(self.training, self.params)))
 
     @cached_property
     def knots(self) -> DataFrame:
@@ -245,36 +245,15 @@ def cv_brier(spark: SparkSession, folder: str) -> DataFrame:
     return out.unionByName(missing)
 
 
-def feature_ablation(spark: SparkSession, folder: str, learner: str = "logistic") -> DataFrame:
-    """Walk-forward Brier without each input, against all inputs (logistic learner by default)."""
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward Brier of the blended model without each input, against all inputs."""
     st = Stages(spark, folder)
-    params = st.params
-    if learner == "logistic":
-        params = models.BlendParams(tree_weight=0.0, inverse_strength=params.inverse_strength,
-                                    trees=models.TreeParams(trees_men=0, trees_women=0))
-    fn = models.FEATURE_NAMES
-
-    def mean_brier(feats):
-        walk = models.walk_forward(st.training, params, features=feats) if learner != "logistic" else \
-            _logistic_walk(st.training, params, feats)
-        return cv_brier_of(walk).where(F.col("fold_season").isNull()).select("league", "brier")
-
-    # Every feature set is an independent walk-forward; a few run side by side.
-    sets = [fn] + [tuple(f for f in fn if f != name) for name in fn]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        briers = list(pool.map(lambda feats: cut_lineage(mean_brier(feats)), sets))
-    base = briers[0].withColumnRenamed("brier", "baseline_brier")
-    parts = [b.select("league", F.lit(name).alias("feature"), F.col("brier").alias("brier_without"))
-             for name, b in zip(fn, briers[1:])]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(base, "league").select("league", "feature", "baseline_brier", "brier_without",
-                                           (F.col("brier_without") - F.col("baseline_brier")).alias("delta"))
+    return cut_lineage(trials.feature_ablation(st.training, st.params))
 
 
-def _logistic_walk(training, params, feats):
-    return models.walk_forward(training, params, features=feats, trees=False)
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward Brier of every tree setting of the grid, the best one of each league marked."""
+    return cut_lineage(trials.grid_search(Stages(spark, folder).training))
 
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
