@@ -3,9 +3,10 @@
 import pytest
 
 from duckdb_rows import assert_same_rows, duck
-from tipoff.operators import checks, conform, lines, resolve, season
+from tipoff.operators import checks, conform, history, lines, reconcile, resolve, season
 from tipoff.plans import analysis
 from tipoff.plans import feed as feed_jobs
+from tipoff.plans import ratings as rating_jobs
 from tipoff.plans import silver
 from tipoff.sources import feed
 
@@ -35,6 +36,11 @@ CASES = {
     "feed_coverage": (feed_jobs.feed_coverage, resolve.FEED_COVERAGE_SQL),
     "conform_feed_games": (feed_jobs.conform_feed_games, resolve.CONFORM_FEED_GAMES_SQL),
     "conform_feed_lines": (feed_jobs.conform_feed_lines, resolve.CONFORM_FEED_LINES_SQL),
+    "ranking_history": (rating_jobs.ranking_history, history.RANKING_HISTORY_SQL),
+    "pregame_record": (lambda spark, folder: rating_jobs.pregame_features(spark, folder).drop(
+        "game_key", "low_loc", "elo_low", "elo_high"), history.PREGAME_RECORD_SQL),
+    "source_reconciliation": (feed_jobs.source_reconciliation, reconcile.RECONCILE_SQL),
+    "market_accuracy": (feed_jobs.market_accuracy, reconcile.MARKET_ACCURACY_SQL),
     "normalize_names": (silver.normalize_names, conform.NORMALIZE_NAMES_SQL),
 }
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tipoff.operators import conform, ratings
+from tipoff.operators import conform, history, ratings
 from tipoff.plans import ratings as rating_jobs
 from tipoff.plans import silver
 
@@ -149,3 +149,21 @@ def test_heat_is_causal(spark, sf_small):
 def test_season_end_and_snapshot_keys_unique(spark, sf_small):
     for df in (rating_jobs.season_end_rating(spark, sf_small), rating_jobs.heat_snapshot(spark, sf_small)):
         assert df.groupBy("league", "season", "team_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_ratings_before_a_day_leave_out_its_games_and_carry_over(spark):
+    """Two games on one day, an unrated one, then the next season."""
+    games = [("M", 2020, 10, 3401, 70, 3402, 60, "H", 0), ("M", 2020, 10, 3401, 80, 3403, 60, "N", 0),
+             ("M", 2020, 12, 3402, None, 3401, 50, "A", 0), ("M", 2021, 5, 3403, 64, 3401, 61, "H", 0)]
+    facts = conform.team_games(_results(spark, games))
+    elo = ratings.elo_ratings(facts, with_seq=True)
+    none = spark.createDataFrame([], "Season bigint, RankingDayNum bigint, SystemName string, TeamID bigint, OrdinalRank bigint")
+    rows = {(r.season, r.day_num, r.team_high): r
+            for r in history.pregame_features(facts, history.team_days(facts, elo, none)).collect()}
+    after = elo.where("team_id = 3401 and season = 2020").orderBy("game_seq").collect()[-1].elo_after
+    assert len(rows) == 4
+    assert all(rows[2020, 10, high].elo_low == 1500 and rows[2020, 10, high].games_low == 0 for high in (3402, 3403))
+    unrated, carried = rows[2020, 12, 3402], rows[2021, 5, 3403]
+    assert (unrated.elo_low, unrated.low_loc, unrated.games_low, unrated.rest_days_low) == (pytest.approx(after), "H", 2, 2)
+    assert carried.elo_low == pytest.approx(1500 + 0.33 * (after - 1500))
+    assert (carried.low_loc, carried.target_low_wins, carried.games_low, carried.ext_rank_low) == ("A", 0, 0, None)

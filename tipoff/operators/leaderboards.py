@@ -102,48 +102,20 @@ def heat_histogram(snapshot: DataFrame, seed_nums: DataFrame, bins: int = 20) ->
         *LS, "bin", (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / bins).alias("bin_lo"), "count")
 
 
-def team_search(teams: DataFrame, terms: list[str], max_terms: int = 10_000,
-                term_table: DataFrame | None = None) -> DataFrame:
-    """Resolve each term to the lowest matching team id: an integer id, else a case-insensitive regex.
-
-    ``terms`` is a list of search terms; patterns travel as one array literal
-    (their number is checked), so the registry is scanned once and no join
-    pairs terms with teams.  ``term_table`` (one string column ``term``) adds
-    id terms of any number, resolved by an equi-join on the id; its entries
-    that are not integers are left out, since pattern terms must stay a
-    bounded list.
+def team_search(teams: DataFrame, terms: DataFrame) -> DataFrame:
+    """Resolve each ``term`` to the lowest matching team id: an integer is an id, else a case-insensitive regex.
+
+    Ids meet the registry in an equi-join.  Patterns have no key to join on, so the asked
+    ones are each tried on every team name.
     """
-    if len(terms) > max_terms:
-        raise ValueError(f"at most {max_terms} search terms")
-    spark = teams.sparkSession
-    ids = [t for t in terms if t is not None and t.strip().lstrip("-").isdigit()]
-    patterns = [t for t in terms if t is not None and t not in ids]
+    asked = terms.select(F.col("term").cast("string").alias("term")).distinct()
+    is_id = F.col("term").rlike(r"^\s*-?[0-9]+\s*$")
     reg = teams.select(F.col("TeamID").alias("team_id"), F.col("TeamName").alias("team_name"),
                        F.col("League").alias("league"))
-    matches = reg.where(F.lit(False))
-    matches = matches.select(F.lit(None).cast("string").alias("term"), *reg.columns)
-    asked = spark.createDataFrame([(t,) for t in dict.fromkeys(terms)], "term string")
-    if ids:
-        by_id = reg.where(F.col("team_id").isin([int(t) for t in ids]))
-        lookup = spark.createDataFrame([(t, int(t)) for t in ids], "term string, team_id bigint")
-        matches = matches.unionByName(lookup.join(by_id, "team_id").select("term", *reg.columns))
-    if patterns:
-        arr = F.array(*[F.lit(p) for p in patterns])
-        hit = F.filter(arr, lambda t: F.regexp_like(F.col("team_name"), F.concat(F.lit("(?i)"), t)))
-        matches = matches.unionByName(
-            reg.where(F.col("team_name").isNotNull()).select(F.explode(hit).alias("term"), *reg.columns))
-    if term_table is not None:
-        extra = term_table.select(F.col("term").cast("string").alias("term")).where(F.col("term").isNotNull()) \
-            .distinct()
-        as_id = F.trim(F.col("term")).try_cast("bigint")
-        numeric = extra.where(as_id.isNotNull()).withColumn("team_id", as_id)
-        matches = matches.unionByName(numeric.join(reg, "team_id").select("term", *reg.columns))
-        asked = asked.unionByName(numeric.select("term")).distinct()
-    # A term given both as a list entry and in the table matches each team once.
-    best = matches.dropDuplicates(["term", "team_id"]).groupBy("term").agg(
+    by_id = asked.where(is_id).withColumn("team_id", F.trim("term").try_cast("bigint")).join(reg, "team_id")
+    by_name = asked.where(~is_id).join(reg, F.regexp_like("team_name", F.concat(F.lit("(?i)"), "term")))
+    best = by_id.select("term", *reg.columns).unionByName(by_name).groupBy("term").agg(
         F.min_by(F.struct("team_id", "team_name", "league"), "team_id").alias("b"),
         F.count(F.lit(1)).alias("match_count"))
-    out = asked.join(best, "term", "left")
-    return out.select("term", F.col("b.team_id").alias("team_id"), F.col("b.team_name").alias("team_name"),
-                      F.col("b.league").alias("league"),
-                      F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint").alias("match_count"))
+    return asked.join(best, "term", "left").select("term", "b.team_id", "b.team_name", "b.league",
+                                                   F.coalesce("match_count", F.lit(0)).cast("bigint").alias("match_count"))

@@ -70,8 +70,10 @@ def daily_feed_check(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 
 def schema_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the required tables; the report is written first, then a failed table fails the job."""
     frames = {name: read_optional(spark, folder, name) for name in checks.REQUIRED_COLUMNS}
-    return checks.schema_report(spark, frames)
+    run_dir = f"{output_root(spark)}/{new_run_id('contracts')}"
+    return checks.enforce(checks.schema_report(spark, frames), layer_path(run_dir, "report", "validation"))
 
 
 def snapshot_tables(spark: SparkSession, folder: str, bronze_dir: str, tables=RAW_TABLES,
@@ -167,9 +169,8 @@ def brier_by_seed(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.brier_by_seed(_scored_labels(spark, folder), _seed_nums(spark, folder))
 
 
-def team_search(spark: SparkSession, folder: str, terms: list[str],
-                term_table: DataFrame | None = None) -> DataFrame:
-    return leaderboards.team_search(read_table(spark, folder, "teams"), terms, term_table=term_table)
+def team_search(spark: SparkSession, folder: str, terms: DataFrame) -> DataFrame:
+    return leaderboards.team_search(read_table(spark, folder, "teams"), terms)
 
 
 def directed_probability(spark: SparkSession, folder: str, asked: DataFrame) -> DataFrame:

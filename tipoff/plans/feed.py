@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import lines as line_ops
-from tipoff.operators import resolve
+from tipoff.operators import reconcile, resolve
 from tipoff.plans.layout import layer_path, new_run_id, output_root
+from tipoff.session import cut_lineage
 from tipoff.sources import feed
 from tipoff.sources.tables import read_optional, read_table
 
@@ -84,6 +85,28 @@ def line_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return line_ops.line_integrity(feed_games(spark, folder), feed_lines(spark, folder))
 
 
+def market_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.market_accuracy(feed_games(spark, folder), feed_lines(spark, folder))
+
+
+def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile official men's results with the feed.
+
+    Also writes the scores that do not match, and final feed games with a team that has no
+    canonical id, beside each other under the output root.
+    """
+    games, run_dir = feed_games(spark, folder), f"{output_root(spark)}/{new_run_id('reconciliation')}"
+    conformed = resolve.conform_feed_games(games, _ids(spark, folder))
+    counts = cut_lineage(reconcile.game_counts(read_table(spark, folder, "regular_results"),
+                                               read_table(spark, folder, "tourney_results"), conformed))
+    reconcile.unmatched_games(counts).write.parquet(layer_path(run_dir, "report", "unmatched_games"))
+    unmapped = conformed.where((F.col("status") == "final") & F.col("team_low").isNull()).select("game_id")
+    games.join(unmapped, "game_id", "left_semi").select(
+        "game_id", "season", "home_team_id", "home_team", "home_score", "away_team_id", "away_team", "away_score") \
+        .write.parquet(layer_path(run_dir, "report", "unmapped_feed_games"))
+    return reconcile.reconcile(counts)
+
+
 def backfill_windows(spark: SparkSession, folder: str) -> DataFrame:
     return feed.backfill_windows(read_table(spark, folder, "feed_games"))
 

@@ -103,8 +103,7 @@ class Stages:
     def parsed(self) -> DataFrame:
         return conform.parse_pair_ids(self.tables["requested_pairs"], self.tables["teams"])
 
-    @cached_property
-    def pair_lines(self) -> DataFrame | None:
+    def lines_of(self, pairs: DataFrame) -> DataFrame | None:
         raw = self.tables.optional("feed_lines")
         if raw is None:
             return None
@@ -112,12 +111,14 @@ class Stages:
         cands = resolve.name_candidates(self.tables["teams"], self.tables["team_spellings"])
         ids = resolve.feed_id_map(resolve.team_id_map(names, cands))
         oriented = lines.oriented_consensus(lines.line_consensus(feed.feed_lines(raw)), ids)
-        return lines.latest_pair_line(self.parsed, oriented)
+        return lines.latest_pair_line(pairs, oriented)
 
     @cached_property
     def pair_features(self) -> DataFrame:
-        pairs = self.parsed.select("ID", "league", "season", "team_low", "team_high")
-        return features.pair_features(pairs, self.team, self.seed_nums, self.pair_lines)
+        return self.features_of(self.parsed.select("ID", "league", "season", "team_low", "team_high"))
+
+    def features_of(self, pairs: DataFrame) -> DataFrame:
+        return features.pair_features(pairs, self.team, self.seed_nums, self.lines_of(pairs))
 
     @cached_property
     def training(self) -> DataFrame:
@@ -325,11 +326,13 @@ def head_to_head(spark: SparkSession, folder: str, asked: DataFrame) -> DataFram
     from tipoff.operators.brackets import directed_probability
     from tipoff.operators.matchups import head_to_head as compare
     st = Stages(spark, folder)
-    team = st.team.join(ratings.heat_snapshot(st.heat).select("league", "season", "team_id"),
-                        ["league", "season", "team_id"], "left")
-    preds = conform.parse_pair_ids(st.predictions, st.tables["teams"])
-    probs = directed_probability(preds, asked.select("season", "team_a", "team_b"))
-    return compare(asked, team, st.seed_nums, probs)
+    low, high = F.least("team_a", "team_b"), F.greatest("team_a", "team_b")
+    pairs = asked.where(F.col("team_a") != F.col("team_b")).select(
+        F.concat_ws("_", "season", low, high).alias("ID"), "league", "season", low.alias("team_low"), high.alias("team_high")).distinct()
+    scored = models.score_pairs(st.features_of(pairs), st.blends, st.knots, st.params)
+    probs = directed_probability(conform.parse_pair_ids(scored, st.tables["teams"]),
+                                 asked.select("season", "team_a", "team_b").distinct())
+    return compare(asked, st.team, st.seed_nums, probs)
 
 
 def pair_trace(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.operators import ratings
+from tipoff.operators import history, ratings
+from tipoff.plans.layout import layer_path, new_run_id, output_root
 from tipoff.plans.silver import silver_conform
+from tipoff.session import cut_lineage
+from tipoff.sources.tables import read_table
 
 
 def _elo(spark: SparkSession, folder: str, with_seq: bool = True) -> DataFrame:
@@ -21,7 +24,12 @@ def rolling_heat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings.rolling_heat(_elo(spark, folder), keep_elo=True).drop("game_seq")
+    """Write the game-by-game Elo table and, computed from it, the table with rolling heat; return the latter."""
+    run_dir = f"{output_root(spark)}/{new_run_id('ratings')}"
+    elo_path, heat_path = (layer_path(run_dir, "silver", name) for name in ("elo", "heat"))
+    _elo(spark, folder).write.parquet(elo_path)
+    ratings.rolling_heat(spark.read.parquet(elo_path), keep_elo=True).drop("game_seq").write.parquet(heat_path)
+    return spark.read.parquet(heat_path)
 
 
 def season_end_rating(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +57,14 @@ def quality_rank(spark: SparkSession, folder: str) -> DataFrame:
 def rating_history(spark: SparkSession, folder: str, teams_to_trace: DataFrame) -> DataFrame:
     """Elo paths of the (league, season, team_id) rows in ``teams_to_trace``."""
     return ratings.rating_history(_elo(spark, folder), teams_to_trace)
+
+
+def ranking_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.ranking_history(read_table(spark, folder, "rankings"), read_table(spark, folder, "teams"))
+
+
+def pregame_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Training table without later knowledge: every regular-season game with both teams as they stood before it."""
+    facts = silver_conform(spark, folder)
+    days = history.team_days(facts, ratings.elo_ratings(facts, with_seq=True), read_table(spark, folder, "rankings"))
+    return history.pregame_features(facts, cut_lineage(days))
