@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import conform, features, lines, models, ratings, resolve, season, trials
+from tipoff.plans.layers import FEED_TABLES, silver_table
 from tipoff.session import cut_lineage
 from tipoff.sources import feed
 from tipoff.sources.tables import RAW_TABLES, TableSet, table_path
@@ -39,13 +40,15 @@ class Stages:
 
     The Elo fold and the wide team table are reused by many outputs, so they
     are materialised with a reliable checkpoint (not recomputed per use and
-    safe against executor loss).
+    safe against executor loss).  With ``run_dir``, game facts and quotes come
+    from that run's silver layer instead of being conformed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, target_season: int = 2026,
                  tables: TableSet | None = None, holdout_season: int = 2025,
-                 params: models.BlendParams = models.BlendParams()):
+                 params: models.BlendParams = models.BlendParams(), run_dir: str | None = None):
         self.spark = spark
+        self.run_dir = run_dir
         self.tables = tables or TableSet(spark, folder)
         self.target = target_season
         self.holdout = holdout_season
@@ -66,6 +69,8 @@ class Stages:
 
     @cached_property
     def facts(self) -> DataFrame:
+        if self.run_dir:
+            return silver_table(self.spark, self.run_dir, "game_fact")
         return conform.team_games(self.tables["regular_results"])
 
     @cached_property
@@ -104,14 +109,15 @@ class Stages:
         return conform.parse_pair_ids(self.tables["requested_pairs"], self.tables["teams"])
 
     def lines_of(self, pairs: DataFrame) -> DataFrame | None:
-        raw = self.tables.optional("feed_lines")
-        if raw is None:
+        if any(self.tables.optional(name) is None for name in FEED_TABLES):
             return None
-        names = resolve.feed_team_names(self.tables["feed_games"], self.tables["feed_team_games"], raw)
-        cands = resolve.name_candidates(self.tables["teams"], self.tables["team_spellings"])
-        ids = resolve.feed_id_map(resolve.team_id_map(names, cands))
-        oriented = lines.oriented_consensus(lines.line_consensus(feed.feed_lines(raw)), ids)
-        return lines.latest_pair_line(pairs, oriented)
+        if self.run_dir:
+            id_map, consensus = (silver_table(self.spark, self.run_dir, n) for n in ("team_id_map", "line_consensus"))
+        else:
+            names = resolve.feed_team_names(*[self.tables[name] for name in FEED_TABLES])
+            id_map = resolve.team_id_map(names, resolve.name_candidates(self.tables["teams"], self.tables["team_spellings"]))
+            consensus = lines.line_consensus(feed.feed_lines(self.tables["feed_lines"]))
+        return lines.latest_pair_line(pairs, lines.oriented_consensus(consensus, resolve.feed_id_map(id_map)))
 
     @cached_property
     def pair_features(self) -> DataFrame:

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import checks, features
 from tipoff.plans.analysis import snapshot_tables
 from tipoff.plans.feed import ingest_feed
+from tipoff.plans.layers import write_silver
 from tipoff.plans.layout import layer_path, new_run_id, output_root
 from tipoff.plans.modeling import Stages
 from tipoff.sources import feed
@@ -24,8 +26,9 @@ from tipoff.sources.tables import RAW_TABLES, TableSet, read_optional
 RUNS_SCHEMA = ("run_id string, mode string, source_run string, status string, started_at timestamp, "
                "finished_at timestamp, counts map<string,bigint>, run_dir string")
 
-SILVER = ("game_fact",)
-GOLD = ("team_season_features", "game_features", "pairwise_features")
+#: Keeps ids as they are, whatever characters they hold.
+CSV_OPTIONS = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "emptyValue": "", "multiLine": True}
 
 
 def _record(spark, root, run_id, mode, source, status, started, counts, run_dir):
@@ -34,19 +37,14 @@ def _record(spark, root, run_id, mode, source, status, started, counts, run_dir)
     rec.write.mode("append").parquet(f"{root}/runs")
 
 
-def _write(df: DataFrame, path: str, partition_by=None) -> int:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def _write(df: DataFrame, path: str) -> int:
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
 def _publish(st: Stages, run_dir: str, counts: dict) -> DataFrame:
-    """Writes silver facts, gold tables and predictions; returns the written predictions."""
+    """Writes gold tables and predictions; returns the written predictions."""
     spark = st.spark
-    counts["game_fact"] = _write(st.facts, layer_path(run_dir, "silver", "game_fact"),
-                                 ["league", "season"])
     counts["team_season_features"] = _write(st.team, layer_path(run_dir, "gold", "team_season_features"))
     from tipoff.operators.conform import game_summary
     counts["game_features"] = _write(game_summary(st.facts), layer_path(run_dir, "gold", "game_features"))
@@ -54,7 +52,7 @@ def _publish(st: Stages, run_dir: str, counts: dict) -> DataFrame:
     preds_path = layer_path(run_dir, "gold", "predictions")
     counts["predictions"] = _write(st.predictions, preds_path)
     preds = spark.read.parquet(preds_path)
-    preds.write.mode("overwrite").option("header", True).csv(layer_path(run_dir, "report", "predictions_csv"))
+    preds.write.options(**CSV_OPTIONS).csv(layer_path(run_dir, "report", "predictions_csv"))
     features.feature_completeness(st.pair_features).coalesce(1).write.mode("overwrite") \
         .json(layer_path(run_dir, "report", "feature_completeness"))
     return preds
@@ -86,15 +84,16 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
     if mode == "daily":
         games_raw = tables.optional("feed_games")
         lines_raw = tables.optional("feed_lines")
-        if games_raw is not None and lines_raw is not None:
-            day = as_of or feed.newest_fetch_day(games_raw)
-            sliced = feed.daily_slice(games_raw, lines_raw, day, target_season)
-            checks.daily_feed_check(sliced).coalesce(1).write.mode("overwrite") \
-                .json(layer_path(run_dir, "report", "daily_feed_check"))
-            window = _daily_window(spark, tables, day, target_season, layer_path(run_dir, "bronze", "daily"))
-            tables = window
+        landed = games_raw if games_raw is not None else lines_raw
+        if landed is not None:
+            day = as_of or feed.newest_fetch_day(landed)
+            if games_raw is not None and lines_raw is not None:
+                sliced = feed.daily_slice(games_raw, lines_raw, day, target_season)
+                checks.daily_feed_check(sliced).write.json(layer_path(run_dir, "report", "daily_feed_check"))
+            tables = _daily_window(spark, tables, day, target_season, layer_path(run_dir, "bronze", "daily"))
     ingest_feed(spark, bronze if mode != "daily" else tables.folder, layer_path(run_dir, "bronze", "feed"))
-    st = Stages(spark, tables=tables, target_season=target_season).prefit()
+    counts.update(write_silver(tables, run_dir))
+    st = Stages(spark, tables=tables, target_season=target_season, run_dir=run_dir).prefit()
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, mode, None, "finished", started, counts, run_dir)
     return run_id, preds
@@ -131,12 +130,14 @@ def latest_finished(spark: SparkSession, root: str):
 def _runs(spark, root):
     try:
         return spark.read.parquet(f"{root}/runs")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def model_only(spark: SparkSession, root: str | None = None, target_season: int = 2026) -> tuple[str, DataFrame]:
-    """Re-rate, re-featurise, re-fit and re-score from the newest finished run's bronze tables.
+    """Re-rate, re-featurise, re-fit and re-score from the newest finished run's bronze and silver tables.
 
     The earlier run is only read.  Fails, writing nothing, when no finished
     run exists.
@@ -150,7 +151,7 @@ def model_only(spark: SparkSession, root: str | None = None, target_season: int
     started = dt.datetime.now(dt.timezone.utc)
     counts: dict = {}
     tables = TableSet(spark, layer_path(source["run_dir"], "bronze", ""))
-    st = Stages(spark, tables=tables, target_season=target_season).prefit()
+    st = Stages(spark, tables=tables, target_season=target_season, run_dir=source["run_dir"]).prefit()
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, "model", source["run_id"], "finished", started, counts, run_dir)
     return run_id, preds
@@ -162,3 +163,16 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder, mode="daily")[1]
+
+
+def read_predictions_csv(spark: SparkSession, run_dir: str) -> DataFrame:
+    """A run's exported predictions file.  CSV readers take an empty text for a null; an id is never null."""
+    rows = spark.read.options(**CSV_OPTIONS).schema("ID string, Pred double").csv(layer_path(run_dir, "report", "predictions_csv"))
+    return rows.fillna("", subset=["ID"])
+
+
+def predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Make a full run and set its exported file against the predictions that it wrote."""
+    root = output_root(spark)
+    run_id, preds = run(spark, folder, root)
+    return read_predictions_csv(spark, f"{root}/{run_id}").join(preds.withColumnRenamed("Pred", "run_pred"), "ID", "full")
