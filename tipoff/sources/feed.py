@@ -203,28 +203,23 @@ def newest_fetch_day(games_raw: DataFrame):
     return row["d"] if row else None
 
 
-def lines_for_teams(lines: DataFrame, team_names, start_date, end_date, season: int | None = None,
-                    max_broadcast_names: int = 100_000) -> DataFrame:
+def lines_for_teams(lines: DataFrame, team_names, start_date, end_date, season: int | None = None) -> DataFrame:
     """Quotes of games involving listed names in a date range, tagged with the matching name.
 
     ``team_names`` is a list or a one-column DataFrame.  A game of two listed
-    teams appears once per name.  A Python list is broadcast when its length
-    is under ``max_broadcast_names``; a DataFrame is left to the planner.
+    teams appears once per name.
     """
     spark = lines.sparkSession
     if isinstance(team_names, DataFrame):
         names = team_names.select(F.col(team_names.columns[0]).alias("team_query")).distinct()
-        small = False
     else:
-        values = sorted(set(team_names))
-        names = spark.createDataFrame([(n,) for n in values], "team_query string")
-        small = len(values) <= max_broadcast_names
+        names = spark.createDataFrame([(n,) for n in sorted(set(team_names))], "team_query string")
     day = game_day(F.col("start_date"))
     rows = lines.where(day.between(F.to_date(F.lit(str(start_date))), F.to_date(F.lit(str(end_date)))))
     if season is not None:
         rows = rows.where(F.col("season") == season)
     tagged = rows.withColumn("team_query", F.explode(F.array_distinct(F.array("home_team", "away_team"))))
-    joined = tagged.join(F.broadcast(names) if small else names, "team_query")
+    joined = tagged.join(names, "team_query")
     return joined.select(
         "team_query", "game_id", "season", "start_date", "home_team", "away_team", "home_score",
         "away_score", F.col("provider").alias("line_provider"), F.col("spread").alias("line_spread"),

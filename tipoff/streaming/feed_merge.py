@@ -7,16 +7,17 @@ the table with ``foreachBatch``:
   reduced with the same last-arrival rule as the batch job, so a late older
   fetch never replaces a newer one and the result is independent of how
   the drops were split or ordered;
-* the result is written as a new version folder named by the batch id, and
-  only then recorded in a small version log; readers follow the log, so a
-  folder being read is never overwritten;
-* a batch id already in the log is skipped, so replays change nothing, and
-  the stream checkpoint lets a stopped job resume without loss or
-  duplicates.
+* the result is written as a new version folder of its own name, and only
+  then recorded in a small version log; readers follow the log, so a folder
+  being read is never overwritten;
+* merging a batch twice gives the same table, so replays change nothing, and
+  neither does a new stream checkpoint that starts counting batches anew.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     log = _log(spark, table_dir)
     if log is None:
         return None
-    row = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return row[0]["path"] if row else None
+    row = log.agg(F.max_by("path", "version").alias("path")).first()
+    return row["path"]
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -52,18 +53,16 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+def merge_batch(batch: DataFrame, table_dir: str) -> None:
     """Fold one micro-batch of raw game payloads into a new table version (idempotent)."""
     spark = batch.sparkSession
     log = _log(spark, table_dir)
-    if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return
+    newest = None if log is None else log.orderBy(F.col("version").desc()).first()
     incoming = normalize_games(batch)
-    prev = current_version(spark, table_dir)
-    merged = incoming if prev is None else spark.read.parquet(prev).unionByName(incoming)
-    target = f"{table_dir}/v{batch_id:012d}"
-    keep_last(merged, ["game_id"], ["fetched_at"]).write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(batch_id, target)], "batch_id bigint, path string") \
+    merged = incoming if newest is None else spark.read.parquet(newest["path"]).unionByName(incoming)
+    target = f"{table_dir}/v-{uuid.uuid4().hex}"
+    keep_last(merged, ["game_id"], ["fetched_at"]).write.parquet(target)
+    spark.createDataFrame([(newest["version"] + 1 if newest else 0, target)], "version bigint, path string") \
         .write.mode("append").parquet(f"{table_dir}/{LOG}")
 
 
@@ -79,7 +78,7 @@ def merge_feed_drops(spark: SparkSession, drops_dir: str, table_dir: str, checkp
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(drops_dir)
-    query = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, table_dir))
+    query = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, table_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_table(spark, table_dir)
