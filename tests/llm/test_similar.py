@@ -53,6 +53,12 @@ def test_one_of_each_class_stays(spark):
     assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4]} and kept.count() == 3
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one text without an id"), (None, "quite another one with none"), (3, "first of two under an id"), (3, "and here the second text")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(rows, kept.schema).collect()))
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -226,11 +226,12 @@ def connected(edges: DataFrame) -> DataFrame:
 
 def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
                       bucket: int = BUCKET, block: int = BLOCK) -> DataFrame:
-    """Similarity classes of documents: ``doc_id``, ``text_id``, ``class_id``, ``links``.
+    """Similarity classes of documents: ``doc_id``, ``text_id``, ``component``, ``class_id``, ``links``.
 
     Two documents are linked if the Jaccard similarity of their five-word shingles reaches
     ``similarity``; words are lower-cased and punctuation is ignored.  ``links`` counts a
     document's partners, and ``class_id`` is the smallest ``doc_id`` that it is connected to.
+    ``component`` tells classes apart also where document ids are null or repeated.
     Equal texts are always linked, also null or empty ones and those without words, which
     have no other partners.  A pair at the threshold is found with a probability of at least
     ``recall``, closer pairs with a higher one.  Repeated rows count as copies.
@@ -263,13 +264,13 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
                .select("text_id", F.coalesce("component", "text_id").alias("component"), F.col("doc_id").alias("first_id"),
                        (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("links")))
     classes = by_text.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    by_text = by_text.join(classes, "component").select("text_id", "class_id", "links")
-    return keyed.select("doc_id", "text_id").join(by_text, "text_id").select("doc_id", "text_id", "class_id", "links")
+    by_text = by_text.join(classes, "component")
+    return keyed.select("doc_id", "text_id").join(by_text, "text_id").select("doc_id", "text_id", "component", "class_id", "links")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each similarity class, the one with the smallest id, with all its columns."""
-    first = similar_documents(documents).groupBy("class_id").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
+    first = similar_documents(documents).groupBy("component").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
     first = first.select(F.col("first.doc_id").alias("_first_id"), F.col("first.text_id").alias("_text_id"))
     kept = documents.withColumn("_own_id", text_key(F.col("text"))).join(
         first, (F.col("_own_id") == F.col("_text_id")) & F.col("doc_id").eqNullSafe(F.col("_first_id")))
