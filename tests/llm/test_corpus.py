@@ -72,6 +72,15 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert kept == dict(rows) | dict(enumerate(own))
 
 
+def test_short_pages_lose_their_boilerplate_and_near_copies_stay(spark):
+    footer = "All rights to the pictures and texts of this page remain with their owners and may not be sold"
+    pages = [(k, f"{name} {name}s about {name}ing\n{footer}") for k, name in enumerate("abcdefghijkl")]
+    story = "\n".join(" ".join(f"word{chr(97 + i)}{chr(97 + k)}" for i in range(20)) for k in range(8))
+    copies = [(100 + k, f"{story}\nread by {name}") for k, name in enumerate("abcdefghijklmn")]
+    found = lines.drop_recurring_lines(spark.createDataFrame(pages + copies, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {k: text.split("\n")[0] for k, text in pages} | dict(copies)
+
+
 def test_search_equals_full_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-3, 4, (90, 5))

@@ -3,9 +3,10 @@
 Lines are parsed into a tree of fixed depth: its levels are the number of words and the
 first two words, with numbers masked.  Below a leaf, the rest of a line is cut into a few
 slots.  A template fixes all slots but one, which may vary (a name, a title, a date); a
-line belongs to every template that it fits.  A template that recurs in many documents is
-boilerplate, and its lines are dropped.  All counting is done on hashes, so that no leaf,
-however crowded, has to fit in one place.
+line belongs to every template that it fits.  A template that recurs in many unlike documents
+is boilerplate, and its lines are dropped.  Copies of a document, also slightly changed ones,
+count once, so that they do not make their own lines recur.  All counting is done on hashes,
+so that no leaf, however crowded, has to fit in one place.
 """
 
 from __future__ import annotations
@@ -17,18 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.llm.similar import text_classes
 from tipoff.llm.texts import read_table, small_batches, text_key, texts_of
 from tipoff.session import cut_lineage
 
-#: Documents that make a template recurring.
+#: Unlike documents that make a template recurring.
 DOCUMENTS = 10
 #: Shorter lines are too short to tell boilerplate from chance.
 LEAST_WORDS = 3
 #: From this many words on, one slot may vary.
 VARIABLE_FROM = 8
 SLOTS = 6
-#: A document with a larger share of recurring text repeats another document as a whole.
-LARGEST_SHARE = 0.5
 NUMBER = re.compile(r"\d+")
 
 
@@ -64,24 +64,38 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
 
 
 def recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFrame:
-    """Lines of templates that at least ``least`` documents have: ``text_id``, ``lines`` (their first numbers)."""
+    """Lines of templates that at least ``least`` unlike documents have: ``text_id``, ``lines`` (their first numbers)."""
     lines = cut_lineage(parsed_lines(documents))
     crowded = lines.groupBy("leaf").count().filter(F.col("count") >= least).select("leaf")
     varied = F.transform(F.sequence(F.lit(0), F.size("slots") - 1), lambda free: F.xxhash64(
         "leaf", free, F.filter("slots", lambda slot, at: at != free)))
     templates = F.when(F.size("slots") > 1, varied).otherwise(F.array(F.xxhash64("leaf", F.lit(-1), "slots")))
     fitting = lines.join(crowded, "leaf").select("text_id", "line", F.explode(templates).alias("template"))
-    recurring = fitting.groupBy("template").count().filter(F.col("count") >= least).select("template")
-    return fitting.join(recurring, "template").groupBy("text_id").agg(F.collect_set("line").alias("lines"))
+    often = cut_lineage(fitting.join(held_by(fitting, "text_id", least), "template").distinct())
+    grouped = often.join(copy_groups(documents, often.select("text_id").distinct()), "text_id")
+    return (grouped.join(held_by(grouped, "component", least), "template")
+            .groupBy("text_id").agg(F.collect_set("line").alias("lines")))
+
+
+def held_by(fitting: DataFrame, holder: str, least: int) -> DataFrame:
+    """Templates with at least ``least`` different values of ``holder``."""
+    return (fitting.select("template", holder).distinct().groupBy("template").count()
+            .filter(F.col("count") >= least).select("template"))
+
+
+def copy_groups(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Group of copies that each of these texts belongs to: ``text_id``, ``component``."""
+    keyed = documents.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_id"), "text")
+    return text_classes(keyed, keyed.join(texts, "text_id", "left_semi")).select("text_id", "component")
 
 
 def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFrame:
     """Documents without their recurring lines; all columns stay, ``text`` holds what is left.
 
-    Numbers and letter case make no difference between lines.  A document whose recurring
-    lines hold over half of its text is a copy of others rather than a page with boilerplate,
-    and keeps all of them.  Lines of fewer than three words stay.  Null and empty texts stay
-    as they are, and so does every row.
+    Numbers and letter case make no difference between lines.  A document of nothing but
+    recurring lines is left with an empty text.  Lines that only copies of one document share
+    stay.  Lines of fewer than three words stay.  Null and empty texts stay as they are, and
+    so does every row.
     """
     names = documents.columns
     marked = documents.withColumn("_text_id", text_key(F.col("text")))
@@ -99,12 +113,11 @@ def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFr
 
 
 def without(text: str, numbers: set[int]) -> str:
-    """The text without the lines of these numbers and their repetitions, unless they are most of it."""
+    """The text without the lines of these numbers and their repetitions."""
     lines = text.split("\n")
     plain = NUMBER.sub("0", text.lower()).split("\n")
     dropped = {plain[number] for number in numbers}
-    kept = [line for line, form in zip(lines, plain) if form not in dropped]
-    return "\n".join(kept) if sum(map(len, kept)) >= (1 - LARGEST_SHARE) * sum(map(len, lines)) else text
+    return "\n".join(line for line, form in zip(lines, plain) if form not in dropped)
 
 
 def stripped_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -224,22 +224,16 @@ def connected(edges: DataFrame) -> DataFrame:
         stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                      bucket: int = BUCKET, block: int = BLOCK) -> DataFrame:
-    """Similarity classes of documents: ``doc_id``, ``text_id``, ``component``, ``class_id``, ``links``.
+def text_classes(keyed: DataFrame, walked: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                 bucket: int = BUCKET, block: int = BLOCK) -> DataFrame:
+    """Similarity classes of texts: ``text_id``, ``component``, ``class_id``, ``links``.
 
-    Two documents are linked if the Jaccard similarity of their five-word shingles reaches
-    ``similarity``; words are lower-cased and punctuation is ignored.  ``links`` counts a
-    document's partners, and ``class_id`` is the smallest ``doc_id`` that it is connected to.
-    ``component`` tells classes apart also where document ids are null or repeated.
-    Equal texts are always linked, also null or empty ones and those without words, which
-    have no other partners.  A pair at the threshold is found with a probability of at least
-    ``recall``, closer pairs with a higher one.  Repeated rows count as copies.
+    ``keyed`` has all documents as ``doc_id``, ``text_id`` and ``text``; only the texts of
+    ``walked`` (``text_id``, ``text``) are compared, the others stay by themselves.
     """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** DEPTH))
-    keyed = documents.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_id"), "text")
     originals = keyed.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    walks = cut_lineage(walk(keyed.select("text_id", "text"), runs, DEPTH).dropDuplicates(["text_id", "run"]))
+    walks = cut_lineage(walk(walked.select("text_id", "text"), runs, DEPTH).dropDuplicates(["text_id", "run"]))
     buckets = cut_lineage(fill_buckets(walks, DEPTH, bucket))
     tiles = into_tiles(without_repetition(buckets, runs), block)
     wanted = tiles.groupBy("text_id").agg(F.collect_list(F.struct("tile", "block", "earlier")).alias("places"))
@@ -264,7 +258,23 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
                .select("text_id", F.coalesce("component", "text_id").alias("component"), F.col("doc_id").alias("first_id"),
                        (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("links")))
     classes = by_text.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    by_text = by_text.join(classes, "component")
+    return by_text.join(classes, "component").select("text_id", "component", "class_id", "links")
+
+
+def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                      bucket: int = BUCKET, block: int = BLOCK) -> DataFrame:
+    """Similarity classes of documents: ``doc_id``, ``text_id``, ``component``, ``class_id``, ``links``.
+
+    Two documents are linked if the Jaccard similarity of their five-word shingles reaches
+    ``similarity``; words are lower-cased and punctuation is ignored.  ``links`` counts a
+    document's partners, and ``class_id`` is the smallest ``doc_id`` that it is connected to.
+    ``component`` tells classes apart also where document ids are null or repeated.
+    Equal texts are always linked, also null or empty ones and those without words, which
+    have no other partners.  A pair at the threshold is found with a probability of at least
+    ``recall``, closer pairs with a higher one.  Repeated rows count as copies.
+    """
+    keyed = documents.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_id"), "text")
+    by_text = text_classes(keyed, keyed, similarity, recall, bucket, block)
     return keyed.select("doc_id", "text_id").join(by_text, "text_id").select("doc_id", "text_id", "component", "class_id", "links")
 
 
