@@ -81,6 +81,13 @@ def test_short_pages_lose_their_boilerplate_and_near_copies_stay(spark):
     assert {r.doc_id: r.text for r in found} == {k: text.split("\n")[0] for k, text in pages} | dict(copies)
 
 
+def test_short_lines_recur_too(spark):
+    names = ["Anna", "Ben", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hal", "Ida", "Jo", "Kim", "Leo"]
+    rows = [(k, f"{name} {name}s about {name}ing\nRead more\nMenu\nPosted by {name} today\n{k + 20}.5") for k, name in enumerate(names)]
+    found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {k: f"{name} {name}s about {name}ing\n{k + 20}.5" for k, name in enumerate(names)}
+
+
 def test_search_equals_full_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-3, 4, (90, 5))

@@ -24,22 +24,27 @@ from tipoff.session import cut_lineage
 
 #: Unlike documents that make a template recurring.
 DOCUMENTS = 10
-#: Shorter lines are too short to tell boilerplate from chance.
-LEAST_WORDS = 3
 #: From this many words on, one slot may vary.
-VARIABLE_FROM = 8
+VARIABLE_FROM = 4
 SLOTS = 6
 NUMBER = re.compile(r"\d+")
+#: One or two numbers and nothing else: masked, all such lines would be one.
+BARE_NUMBERS = re.compile(r"\s*[^\w\s]*\d[\d.,:/%-]*(\s+[^\w\s]*\d[\d.,:/%-]*)?[^\w\s]*\s*")
+
+
+def plain_lines(text: str) -> list[str]:
+    """Lines as they are compared: in lower case, with numbers masked beside words."""
+    return [line if BARE_NUMBERS.fullmatch(line) else NUMBER.sub("0", line) for line in text.lower().split("\n")]
 
 
 def parse_line(line: str) -> tuple[int, list[int]] | None:
-    """Leaf of a line in the tree and the hashes of its slots; None for short lines."""
+    """Leaf of a line in the tree and the hashes of its slots; None for blank lines."""
     words = line.split()
-    if len(words) < LEAST_WORDS:
+    if not words:
         return None
-    leaf = xxhash.xxh3_64_intdigest(f"{len(words)} {words[0]} {words[1]}") - (1 << 63)
+    leaf = xxhash.xxh3_64_intdigest(" ".join([str(len(words)), *words[:2]])) - (1 << 63)
     rest = words[2:]
-    size = -(-len(rest) // SLOTS) if len(words) >= VARIABLE_FROM else len(rest)
+    size = -(-len(rest) // SLOTS) if len(words) >= VARIABLE_FROM else 1
     return leaf, [xxhash.xxh32_intdigest(" ".join(rest[at:at + size])) - (1 << 31) for at in range(0, len(rest), size)]
 
 
@@ -50,7 +55,7 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
             rows = []
             for key, text in zip(batch.column("text_id").to_pylist(), texts_of(batch)):
                 found = {}
-                for number, line in enumerate(NUMBER.sub("0", text.lower()).split("\n")):
+                for number, line in enumerate(plain_lines(text)):
                     if line not in found and (parsed := parse_line(line)):
                         found[line] = (key, number, *parsed)
                 rows += found.values()
@@ -92,10 +97,10 @@ def copy_groups(documents: DataFrame, texts: DataFrame) -> DataFrame:
 def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFrame:
     """Documents without their recurring lines; all columns stay, ``text`` holds what is left.
 
-    Numbers and letter case make no difference between lines.  A document of nothing but
-    recurring lines is left with an empty text.  Lines that only copies of one document share
-    stay.  Lines of fewer than three words stay.  Null and empty texts stay as they are, and
-    so does every row.
+    Letter case makes no difference between lines, nor do numbers beside words.  A document of
+    nothing but recurring lines is left with an empty text.  Lines that only copies of one
+    document share stay, and so do blank lines.  Null and empty texts stay as they are, and so
+    does every row.
     """
     names = documents.columns
     marked = documents.withColumn("_text_id", text_key(F.col("text")))
@@ -115,7 +120,7 @@ def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFr
 def without(text: str, numbers: set[int]) -> str:
     """The text without the lines of these numbers and their repetitions."""
     lines = text.split("\n")
-    plain = NUMBER.sub("0", text.lower()).split("\n")
+    plain = plain_lines(text)
     dropped = {plain[number] for number in numbers}
     return "\n".join(line for line, form in zip(lines, plain) if form not in dropped)
 
