@@ -88,6 +88,13 @@ def test_short_lines_recur_too(spark):
     assert {r.doc_id: r.text for r in found} == {k: f"{name} {name}s about {name}ing\n{k + 20}.5" for k, name in enumerate(names)}
 
 
+def test_list_within_one_document_stays(spark):
+    story = "\n".join(" ".join(f"word{chr(97 + i)}{chr(97 + k)}" for i in range(20)) for k in range(8))
+    prices = "\n".join(f"the price of {name} in our shop on main street is low" for name in "abcdefghijkl")
+    documents = spark.createDataFrame([(1, f"{story}\n{prices}")], "doc_id long, text string")
+    assert lines.drop_recurring_lines(documents).collect() == documents.collect()
+
+
 def test_search_equals_full_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-3, 4, (90, 5))
