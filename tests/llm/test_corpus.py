@@ -133,3 +133,25 @@ def test_fingerprints_follow_shared_text(spark):
     prints = fingerprints.fingerprint(spark.createDataFrame(rows, "name string, a string, b string"), {"a": "one", "b": "two"})
     near = {r.name: r.near for r in prints.select("name", fingerprints.likeness(F.col("one"), F.col("two")).alias("near")).collect()}
     assert (near["same"], near["other"], near["empty"], near["short"]) == (1, 0, 1, 0) and 0.3 < near["half"] < 0.7
+
+
+def test_fingerprints_of_long_texts_show_small_edits_and_short_passages():
+    draw = random.Random(9)
+    text = lambda n: "".join(draw.choice("abcdefghij ") for _ in range(n))
+    long, other, passage = text(100_000), text(100_000), text(1000)
+    near = lambda a, b: fingerprints.likeness_of(fingerprints.fingerprint_of(a), fingerprints.fingerprint_of(b))
+    for at in (0, 5, 50_000, 99_999):
+        assert 0.99 < near(long, f"{long[:at]}X{long[at + 1:]}") < 1
+    assert 0.005 < near(long[:50_000] + passage + long[50_000:], passage + other) < 0.02
+    assert near(long, long[50_000:] + long[:50_000]) < 0.6
+
+
+def test_common_order_equals_full_table():
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        one, two = (draw.integers(0, draw.integers(1, 9), draw.integers(1, 40)).astype(np.uint32) for _ in range(2))
+        table = np.zeros((len(one) + 1, len(two) + 1), int)
+        for i, a in enumerate(one):
+            for j, b in enumerate(two):
+                table[i + 1, j + 1] = table[i, j] + 1 if a == b else max(table[i, j + 1], table[i + 1, j])
+        assert fingerprints.in_same_order(one, two) == table[-1, -1]

@@ -3,7 +3,9 @@
 A run of ``LONG`` bytes is an anchor if the smallest hash among the ``SHORT``-byte runs
 inside it stands at one of its edges.  That depends on the run alone, so an edit moves
 no anchor beyond its own surroundings, and equal passages have equal anchors wherever
-they stand.  A fingerprint keeps the anchors with the smallest hashes.
+they stand.  The first and the last run are anchors too, so that every byte lies in one.
+A fingerprint keeps all anchors with their positions, and two texts are as alike as the
+anchors that they have in the same order.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from tipoff.llm.texts import small_batches, texts_of
 
 LONG = 24
 SHORT = 8
-#: Anchors in a fingerprint, each as eight hexadecimal digits.
-KEPT = 64
+#: An anchor in a fingerprint: bytes since the anchor before it, and its hash.
+ANCHOR = np.dtype([("step", "u1"), ("hash", ">u4")])
+#: Places of an anchor up to which its bit mask is made anew each time.
+FEW = 8
 
 
 def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -37,7 +41,7 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions and hashes of a text's closed syncmers.
+    """Byte positions and hashes of a text's closed syncmers and of its first and last run.
 
     A text that is too short to have one is its own anchor; an empty text has none.
     """
@@ -54,18 +58,19 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     if span < places:
         least = np.minimum(least[:span - places], least[places - span:])
-    at = np.flatnonzero((order[:len(least)] == least) | (order[places - 1:] == least))
+    chosen = (order[:len(least)] == least) | (order[places - 1:] == least)
+    chosen[[0, -1]] = True
+    at = np.flatnonzero(chosen)
     hashes = (inner[at] * np.uint64(0xA0761D6478BD642F) + inner[at + SHORT]) * np.uint64(0xE7037ED1A0B428DB)
     return at, mixed(hashes + inner[at + places - 1])
 
 
-def fingerprint_of(text: str) -> str:
-    """The smallest anchor hashes of a text in rising order, each as eight hexadecimal digits."""
-    hashes = anchors(text)[1] >> np.uint64(32)
-    least = np.unique(np.partition(hashes, 4 * KEPT)[:4 * KEPT] if len(hashes) > 4 * KEPT else hashes)
-    if len(least) < KEPT < len(hashes):  # the smallest are repetitions of a few
-        least = np.unique(hashes)
-    return least[:KEPT].astype(">u4").tobytes().hex()
+def fingerprint_of(text: str) -> bytes:
+    """All anchors of a text in the order of their positions."""
+    at, hashes = anchors(text)
+    found = np.empty(len(at), dtype=ANCHOR)
+    found["step"], found["hash"] = np.diff(at, prepend=0), hashes >> np.uint64(32)
+    return found.tobytes()
 
 
 def fingerprint(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -73,19 +78,18 @@ def fingerprint(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
     def digest(batches):
         for batch in small_batches(batches, next(iter(columns))):
             for text, name in columns.items():
-                batch = batch.append_column(name, pa.array(map(fingerprint_of, texts_of(batch, text)), pa.string()))
+                batch = batch.append_column(name, pa.array(map(fingerprint_of, texts_of(batch, text)), pa.binary()))
             yield batch.drop_columns(list(columns))
 
     kept = [field for field in texts.schema.fields if field.name not in columns]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{n}` string" for n in columns.values()])
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{n}` binary" for n in columns.values()])
     return texts.mapInArrow(digest, schema)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of their anchors that two fingerprinted texts have in common, from 0 to 1.
+    """Share of their anchors that two fingerprinted texts have in common in the same order, from 0 to 1.
 
-    Looks at the smallest anchors of both texts together, which are a random sample of
-    all of them.  Two empty texts are alike; an empty one is like no other.
+    Two empty texts are alike; an empty one is like no other.
     """
     @F.pandas_udf("double")
     def alike(first: pd.Series, second: pd.Series) -> pd.Series:
@@ -94,10 +98,34 @@ def likeness(one: Column, other: Column) -> Column:
     return alike(one, other)
 
 
-def likeness_of(one: str, other: str) -> float:
+def likeness_of(one: bytes, other: bytes) -> float:
     if one == other or not one or not other:
         return float(one == other)
-    own, others = ({value[at:at + 8] for at in range(0, len(value), 8)} for value in (one, other))
-    least = sorted(own | others)[:KEPT]
-    jaccard = len(own & others & set(least)) / len(least)
-    return 2 * jaccard / (1 + jaccard)
+    own, others = (np.frombuffer(value, dtype=ANCHOR)["hash"].astype(np.uint32) for value in (one, other))
+    return 2 * in_same_order(own, others) / (len(own) + len(others))
+
+
+def in_same_order(own: np.ndarray, others: np.ndarray) -> int:
+    """Length of the longest common subsequence.
+
+    Common ends are counted at once and values of one side only are left out.  The rest is
+    solved a row at a time, with a row of the table as the bits of one number.
+    """
+    ends = 0
+    for _ in range(2):  # from the front, then from the back
+        size = min(len(own), len(others))
+        differing = np.flatnonzero(own[:size] != others[:size])
+        same = int(differing[0]) if len(differing) else size
+        own, others, ends = own[same:][::-1], others[same:][::-1], ends + same
+    own, others = own[np.isin(own, others)], others[np.isin(others, own)]
+    places: dict[int, list[int]] = {}
+    for place, value in enumerate(own.tolist()):
+        places.setdefault(value, []).append(place)
+    masks = {value: sum(1 << place for place in found) for value, found in places.items() if len(found) > FEW}
+    full = (1 << len(own)) - 1
+    row = full
+    for value in others.tolist():
+        mask = masks.get(value) or sum(1 << place for place in places[value])
+        met = row & mask
+        row = ((row + met) | (row - met)) & full
+    return ends + len(own) - row.bit_count()
