@@ -50,6 +50,10 @@ def test_language_of_held_out_documents(spark, sf_small):
     assert found.join(truth, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_signs_are_no_letters():
+    assert not language.has_letter("² ½ Ⅷ 12_3 -") and language.has_letter("... é")
+
+
 def test_language_without_letters_or_labels(spark, odd_documents):
     assert {r.lang_pred for r in language.identify(odd_documents, None).collect()} == {"und"}
     assert language.train(spark.createDataFrame([], "text string, lang string")) is None

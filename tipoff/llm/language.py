@@ -9,7 +9,6 @@ batches, and a text takes the language with the highest mean probability.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +26,14 @@ EMBEDDING = 8
 #: Training documents a language gives at most, about, and windows a document gives at most.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_WINDOWS = 6
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs like ², ½ or Ⅷ are none."""
+    return any(map(str.isalpha, text))
+
+
 def windows_of(text: bytes) -> np.ndarray:
     """Consecutive windows of a text's bytes; the last one is filled up with zeros."""
     count = -(-len(text) // WINDOW)
@@ -140,7 +143,7 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Byte
     def cut(batches):
         for batch in small_batches(batches):
             found = [(lang, window.tobytes()) for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch))
-                     if LETTER.search(text)
+                     if has_letter(text)
                      for window in spaced(windows_of(text.encode()), SAMPLE_WINDOWS)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.string()),
@@ -167,7 +170,7 @@ def identify(documents: DataFrame, net: ByteNet | None) -> DataFrame:
     def predict(batches):
         for batch in small_batches(batches, limit=1 << 20):
             texts = texts_of(batch)
-            parts = [windows_of(text.encode()) if net and LETTER.search(text) else None for text in texts]
+            parts = [windows_of(text.encode()) if net and has_letter(text) else None for text in texts]
             known = [part for part in parts if part is not None]
             languages, scores = [UNDETERMINED] * len(parts), [0.0] * len(parts)
             if known:

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that a task handles at once.
 CHUNK_BYTES = 8 << 20
+#: Most bytes that reach a Python task in one Arrow batch (or one row).
+BATCH_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of a folder."""
+    """One Parquet table of a folder.
+
+    Also bounds the session's Arrow batches by bytes: by default they are cut after a number
+    of rows, which may hold any amount of text.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
