@@ -104,6 +104,78 @@ def test_pair_table_probabilities_drive_the_odds(spark):
     _check(rows, _enumerate(), 1e-12)
 
 
+def _full_size(spark):
+    """A made-up bracket of 64 teams in six rounds, with ratings and heat that vary from team to team."""
+    slots, sides = [], [f"X{i:02}" for i in range(64)]
+    seeds = {seed: 500 + i for i, seed in enumerate(sides)}
+    for number in range(1, 7):
+        names = [f"R{number}S{i:02}" for i in range(len(sides) // 2)]
+        slots += [(name, sides[i], sides[-1 - i]) for i, name in enumerate(names)]
+        sides = names
+    teams = list(seeds.values())
+    return (spark.createDataFrame([("M", 2025, s, t) for s, t in seeds.items()], "League string, Season bigint, Seed string, TeamID bigint"),
+            spark.createDataFrame([("M", 2025, *slot) for slot in slots],
+                                  "League string, Season bigint, Slot string, StrongSeed string, WeakSeed string"),
+            spark.createDataFrame([("M", 2025, t, 1750.0 - 7 * (t - 500) + 37 * (t % 5)) for t in teams],
+                                  "league string, season bigint, team_id bigint, rating double"),
+            spark.createDataFrame([("M", 2025, t, (t * 37 % 23) / 3.0 - 3.5) for t in teams],
+                                  "league string, season bigint, team_id bigint, pre_tourney_heat_5g double"))
+
+
+def test_rounding_of_heat_hardly_moves_the_odds_of_64_teams(spark):
+    frames = _full_size(spark)
+    coarse, fine = ({(r.slot, r.team_id): r.prob for r in brackets.momentum_odds(*frames, step=step).collect()} for step in (0.25, 0.01))
+    assert len(coarse) == len(fine) == 6 * 64
+    assert max(abs(coarse[key] - fine[key]) for key in fine) < 0.002
+
+
+def test_later_rounds_than_six_are_kept(spark):
+    seeds, slots, strength, _ = _full_size(spark)
+    more = spark.createDataFrame([("M", 2025, "R7S00", "R6S00", "X00")], slots.schema)
+    odds = brackets.bracket_odds(seeds, slots.unionByName(more), strength)
+    assert odds.where("slot = 'R7S00'").agg(F.sum("prob")).first()[0] == pytest.approx(1.0)
+
+
+def test_picks_follow_their_thresholds(spark):
+    """A made-up four-team bracket whose odds are stated, not computed."""
+    seeds = spark.createDataFrame([("M", 2025, s, t) for s, t in (("W1", 1), ("W2", 2), ("W3", 3), ("W4", 4))],
+                                  "League string, Season bigint, Seed string, TeamID bigint")
+    slots = spark.createDataFrame([("M", 2025, "R1a", "W1", "W4"), ("M", 2025, "R1b", "W2", "W3"), ("M", 2025, "R2", "R1a", "R1b")],
+                                  "League string, Season bigint, Slot string, StrongSeed string, WeakSeed string")
+    odds = spark.createDataFrame(
+        [("M", 2025, *row) for row in (("R1a", 1, 0.7), ("R1a", 4, 0.3), ("R1b", 2, 0.5), ("R1b", 3, 0.5),
+                                       ("R2", 1, 0.35), ("R2", 2, 0.36), ("R2", 3, 0.24), ("R2", 4, 0.05))],
+        "league string, season bigint, slot string, team_id bigint, prob double")
+    found = {(r.strategy, r.slot): (r.team_id, r.prob, r.upset) for r in brackets.bracket_picks(odds, seeds, slots).collect()}
+    assert found == {
+        ("modal", "R1a"): (1, 0.7, False), ("modal", "R1b"): (2, 0.5, False), ("modal", "R2"): (2, 0.36, False),
+        ("chalk", "R1a"): (1, 0.7, False), ("chalk", "R1b"): (3, 0.5, True), ("chalk", "R2"): (1, 0.35, False),
+        ("upset", "R1a"): (4, 0.3, True), ("upset", "R1b"): (3, 0.5, True), ("upset", "R2"): (4, 0.05, False)}
+
+
+def test_replay_passes_unknown_winners_upwards(spark):
+    """Made-up results: R1X2 is contradicted, R1X3 never played, and a later game of unknown sides counts for nothing."""
+    seeds, slots, _, _ = _frames(spark)
+    won = [(106, 107), (101, 106), (101, 106), (102, 105), (105, 102), (109, 108), (109, 101), (109, 102)]
+    results = spark.createDataFrame([("M", 2025, *row) for row in won], "League string, Season bigint, WTeamID bigint, LTeamID bigint")
+    pairs = spark.createDataFrame([("M", 2025, a, b, _p(a, b)) for a, b in itertools.combinations(sorted(SEEDS.values()), 2)],
+                                  "league string, season bigint, team_low bigint, team_high bigint, Pred double")
+    odds = _enumerate()
+    for forecasts in (pairs, pairs.limit(0)):
+        rows = {r.slot: r for r in brackets.tournament_replay(seeds, slots, results, forecasts).collect()}
+        assert {r.league for r in rows.values()} == {"M"}
+        assert {s: (r.strong_team_id, r.weak_team_id, r.winner_id) for s, r in rows.items()} == {
+            "X06": (106, 107, 106), "R1X1": (101, 106, 101), "R1X2": (102, 105, None), "R1X3": (103, 104, None),
+            "R1X4": (108, 109, 109), "R2X1": (101, 109, 109), "R2X2": (None, None, None), "R3X1": (109, None, None)}
+        if forecasts is pairs:
+            assert rows["R2X1"].winner_prob == pytest.approx(odds["R2X1", 109])
+            best = max(SEEDS.values(), key=lambda t: odds["R3X1", t])
+            assert (rows["R3X1"].pick_id, rows["R3X1"].winner_prob) == (best, None)
+            assert rows["R3X1"].pick_prob == pytest.approx(odds["R3X1", best])
+        else:
+            assert {(r.winner_prob, r.pick_id, r.pick_prob) for r in rows.values()} == {(None, None, None)}
+
+
 @pytest.mark.parametrize("n,r,p", [(3, 0.5, 2 / 3), (4, 0.6, 0.4), (5, 0.617, 0.267581), (6, 0.5, 0.3125), (7, -0.7, 0.079917)])
 def test_correlation_p_value(spark, n, r, p):
     """For 1, 2 and 4 degrees of freedom the p-value has a closed form; the others are integrals of the t density."""

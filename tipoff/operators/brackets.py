@@ -1,30 +1,28 @@
-"""Bracket analytics: exact slot odds, momentum odds, advancement, picks and scenarios.
+"""Bracket analytics: exact slot odds, momentum odds, advancement, picks, replays and scenarios.
 
 Instead of sampling brackets, the odds are computed exactly: for a slot with
-sides L and R, P(slot, t) = P(L, t) * sum_u P(R, u) * p(t beats u).  Each
-round is one join of the two child distributions per slot followed by a
-grouped sum, for every bracket (league x season) at once.  The pairs a slot
-joins are bounded by the bracket size (at most 34 x 34 in the final), not
-by the data volume; more seasons or leagues only add brackets, which spread
-over partitions.  Rounds are resolved level by level (play-ins first, then
-R1..R6) and each level is checkpointed so the plan stays flat.
+sides L and R, P(slot, t) = P(L, t) * sum_u P(R, u) * p(t beats u).  A bracket
+is small (some 70 teams and slots) however much data there is, so each one is
+a group of its own: seeds, slots, strengths and whatever else a job needs meet
+in one shuffle by league and season, and the slot tree is walked in memory.
+More seasons or leagues only add groups, which spread over the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipoff.functions.expr import clamp, elo_win_prob, logit, sigmoid
-from tipoff.session import cut_lineage
 
 LS = ("league", "season")
-LEVELS = range(0, 7)
-
-
-def slot_level(slot):
-    """0 for play-in slots (names not starting with R), else the round digit."""
-    return F.when(slot.startswith("R"), F.substring(slot, 2, 1).try_cast("int")).otherwise(F.lit(0))
+#: Columns of the rows that meet in a bracket's group; ``kind`` says what a row is.
+PART = {"a": "string", "b": "string", "c": "string", "team": "bigint", "other": "bigint", "value": "double"}
+ODDS_SCHEMA = "league string, season bigint, slot string, team_id bigint, prob double"
 
 
 def seed_nodes(seeds: DataFrame) -> DataFrame:
@@ -34,65 +32,108 @@ def seed_nodes(seeds: DataFrame) -> DataFrame:
 
 
 def slot_table(slots: DataFrame) -> DataFrame:
-    return (slots.select(F.col("League").alias("league"), F.col("Season").alias("season"),
-                         F.col("Slot").alias("slot"), F.col("StrongSeed").alias("strong"),
-                         F.col("WeakSeed").alias("weak")).distinct()
-            .withColumn("level", slot_level(F.col("slot"))))
-
-
-def _with_prob(pairs: DataFrame, strength: DataFrame | None, pair_probs: DataFrame | None) -> DataFrame:
-    """Adds p = P(t beats u): from a pair table keyed on the lower id if given, else Elo ratings."""
-    if pair_probs is not None:
-        pp = pair_probs.select("season", F.col("team_low").alias("_lo"), F.col("team_high").alias("_hi"),
-                               F.col("Pred").alias("_pred"))
-        out = pairs.withColumn("_lo", F.least("t", "u")).withColumn("_hi", F.greatest("t", "u"))
-        out = out.join(pp, ["season", "_lo", "_hi"], "left")
-        p = F.when(F.col("_pred").isNull(), F.lit(0.5)).when(F.col("t") == F.col("_lo"), F.col("_pred")) \
-            .otherwise(F.lit(1.0) - F.col("_pred"))
-        return out.withColumn("p", p).drop("_lo", "_hi", "_pred")
-    rt = strength.select(*LS, F.col("team_id").alias("t"), F.col("rating").alias("_rt"))
-    ru = strength.select(*LS, F.col("team_id").alias("u"), F.col("rating").alias("_ru"))
-    out = pairs.join(rt, [*LS, "t"], "left").join(ru, [*LS, "u"], "left")
-    return out.withColumn("p", elo_win_prob(F.col("_rt"), F.col("_ru"))).drop("_rt", "_ru")
+    return slots.select(F.col("League").alias("league"), F.col("Season").alias("season"), F.col("Slot").alias("slot"),
+                        F.col("StrongSeed").alias("strong"), F.col("WeakSeed").alias("weak")).distinct()
 
 
 def elo_strength(season_end: DataFrame) -> DataFrame:
     return season_end.select(*LS, "team_id", F.col("season_end_elo").alias("rating"))
 
 
+def part(kind: str, rows: DataFrame, **columns: str) -> DataFrame:
+    """Rows of one kind for the bracket groups; ``columns`` names where each column of ``PART`` comes from."""
+    filled = [(F.col(columns[name]) if name in columns else F.lit(None)).cast(dtype).alias(name) for name, dtype in PART.items()]
+    return rows.select(*LS, F.lit(kind).alias("kind"), *filled)
+
+
+class Bracket:
+    """The rows of one league-season: who holds which seed, and which two sides meet in each slot."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self._kinds = dict(tuple(rows.groupby("kind")))
+        self.seeds = {a: int(team) for a, team in self.rows("seed", "a", "team")}
+        self.teams = sorted(set(self.seeds.values()))
+        self.place = {team: i for i, team in enumerate(self.teams)}
+
+    def rows(self, kind: str, *columns: str) -> list[tuple]:
+        found = self._kinds.get(kind)
+        return [] if found is None else sorted(set(found[list(columns)].itertuples(index=False, name=None)))
+
+    def slots(self) -> Iterator[tuple[str, str, str]]:
+        """Every slot after the slots that feed it; one that feeds itself comes last."""
+        left = {slot: (strong, weak) for slot, strong, weak in self.rows("slot", "a", "b", "c")}
+        while left:
+            ready = [slot for slot, sides in left.items() if not any(side in left for side in sides)]
+            for slot in ready or list(left):
+                yield slot, *left.pop(slot)
+
+    def chances(self) -> np.ndarray:
+        """How likely the team of each row beats that of each column: from pairs if there are any, else from ratings."""
+        table = np.full((len(self.teams),) * 2, 0.5)
+        if "pair" in self._kinds:
+            for low, high, chance in self.rows("pair", "team", "other", "value"):
+                if low in self.place and high in self.place and chance == chance:
+                    table[self.place[low], self.place[high]] = chance
+                    table[self.place[high], self.place[low]] = 1 - chance
+            return table
+        known = dict(self.rows("rating", "team", "value"))
+        ratings = np.asarray([known.get(team, np.nan) for team in self.teams], dtype=float)
+        ratings = np.where(np.isnan(ratings), 1500.0, ratings)
+        return 1 / (1 + 10 ** (-(ratings[:, None] - ratings) / 400))
+
+    def odds(self) -> dict[str, np.ndarray]:
+        """Chance of each team to win each slot; slots with an unknown side are left out."""
+        beats = self.chances()
+        nodes = {seed: np.eye(len(self.teams))[self.place[team]] for seed, team in self.seeds.items()}
+        found = {}
+        for slot, strong, weak in self.slots():
+            if strong in nodes and weak in nodes:
+                one, other = nodes[strong], nodes[weak]
+                found[slot] = nodes[slot] = one * (beats @ other) + other * (beats @ one)
+        return found
+
+
+def by_bracket(parts: list[DataFrame], walk: Callable[[Bracket], list[tuple]], schema: str) -> DataFrame:
+    """Apply ``walk`` to every bracket and put league and season before the rows that it returns."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def apply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = [(*key, *row) for row in walk(Bracket(rows))] if (rows["kind"] == "slot").any() else []
+        return pd.DataFrame(found, columns=names, dtype=object)
+
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy(*LS).applyInPandas(apply, schema)
+
+
+def tree_parts(seeds: DataFrame, slots: DataFrame) -> list[DataFrame]:
+    return [part("seed", seed_nodes(seeds), a="node", team="team_id"),
+            part("slot", slot_table(slots), a="slot", b="strong", c="weak")]
+
+
+def pair_part(pair_probs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Chances of the lower id to win; a pair table without a league gets it from the seeds of its teams."""
+    if "league" not in pair_probs.columns:
+        low = seed_nodes(seeds).select(*LS, F.col("team_id").alias("team_low")).distinct()
+        pair_probs = pair_probs.join(low, ["season", "team_low"])
+    return part("pair", pair_probs, team="team_low", other="team_high", value="Pred")
+
+
 def bracket_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame | None = None,
                  pair_probs: DataFrame | None = None) -> DataFrame:
     """Exact chance that each team wins each slot: (league, season, slot, team_id, prob).
 
-    Every level joins the pair probabilities, so their inputs (one row per
-    team-season or requested pair) are checkpointed once up front instead of
-    re-running the rating job behind them at each level.
+    Chances come from a pair table keyed on the lower id if given (0.5 for an absent pair),
+    else from Elo ratings (1500 for an absent team).
     """
-    table = cut_lineage(slot_table(slots))
-    strength = cut_lineage(strength) if strength is not None else None
-    pair_probs = cut_lineage(pair_probs) if pair_probs is not None else None
-    dist = cut_lineage(seed_nodes(seeds).withColumn("prob", F.lit(1.0)))
-    found = []
-    for level in LEVELS:
-        s = table.where(F.col("level") == level)
-        left = s.join(dist.withColumnRenamed("node", "strong"), [*LS, "strong"]) \
-            .select(*LS, "slot", F.col("team_id").alias("t"), F.col("prob").alias("pt"))
-        right = s.join(dist.withColumnRenamed("node", "weak"), [*LS, "weak"]) \
-            .select(*LS, "slot", F.col("team_id").alias("u"), F.col("prob").alias("pu"))
-        pairs = _with_prob(left.join(right, [*LS, "slot"]), strength, pair_probs)
-        mass = F.col("pt") * F.col("pu")
-        # Both outcomes of each pairing from one pass over the pairs.
-        outcomes = F.explode(F.array(
-            F.struct(F.col("t").alias("team_id"), (mass * F.col("p")).alias("prob")),
-            F.struct(F.col("u").alias("team_id"), (mass * (F.lit(1.0) - F.col("p"))).alias("prob"))))
-        wins = pairs.select(*LS, "slot", outcomes.alias("o")).select(*LS, "slot", "o.team_id", "o.prob")
-        won = cut_lineage(wins.groupBy(*LS, "slot", "team_id").agg(F.sum("prob").alias("prob")))
-        found.append(won)
-        dist = dist.unionByName(won.withColumnRenamed("slot", "node"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.where(F.col("prob") > 0)
+    chances = part("rating", strength, team="team_id", value="rating") if pair_probs is None else pair_part(pair_probs, seeds)
+
+    def walk(bracket: Bracket) -> list[tuple]:
+        return [(slot, team, float(prob)) for slot, odds in bracket.odds().items()
+                for team, prob in zip(bracket.teams, odds) if prob > 0]
+
+    return by_bracket([*tree_parts(seeds, slots), chances], walk, ODDS_SCHEMA)
 
 
 def momentum_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame, start_heat: DataFrame,
@@ -104,41 +145,71 @@ def momentum_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame, start
     own heat and its unadjusted chance, so the state table is complete;
     heat is rounded to ``step`` after each game to bound the states.
     """
-    table = cut_lineage(slot_table(slots))
-    strength = cut_lineage(strength)
-    heat0 = cut_lineage(start_heat.select(*LS, "team_id",
-                                          F.coalesce(F.col("pre_tourney_heat_5g"), F.lit(0.0)).alias("heat")))
-    dist = cut_lineage(seed_nodes(seeds).join(heat0, [*LS, "team_id"], "left")
-                       .withColumn("heat", F.coalesce(F.col("heat"), F.lit(0.0))).withColumn("prob", F.lit(1.0)))
-    found = []
-
-    def next_heat(h, p_own):
-        boost = F.when(p_own < 0.5, upset_boost * (F.lit(1.0) + F.abs(p_own - 0.5))).otherwise(F.lit(favourite_boost))
-        return F.round((decay * h + boost) / step) * step
-
-    for level in LEVELS:
-        s = table.where(F.col("level") == level)
-        left = s.join(dist.withColumnRenamed("node", "strong"), [*LS, "strong"]) \
-            .select(*LS, "slot", F.col("team_id").alias("t"), F.col("heat").alias("ht"), F.col("prob").alias("pt"))
-        right = s.join(dist.withColumnRenamed("node", "weak"), [*LS, "weak"]) \
-            .select(*LS, "slot", F.col("team_id").alias("u"), F.col("heat").alias("hu"), F.col("prob").alias("pu"))
-        pairs = _with_prob(left.join(right, [*LS, "slot"]), strength, None)
-        q = sigmoid(logit(clamp(F.col("p"), 0.005, 0.995)) + shift * (F.col("ht") - F.col("hu")))
-        mass = F.col("pt") * F.col("pu")
-        outcomes = F.explode(F.array(
-            F.struct(F.col("t").alias("team_id"), next_heat(F.col("ht"), F.col("p")).alias("heat"),
-                     (mass * q).alias("prob")),
-            F.struct(F.col("u").alias("team_id"), next_heat(F.col("hu"), F.lit(1.0) - F.col("p")).alias("heat"),
-                     (mass * (F.lit(1.0) - q)).alias("prob"))))
-        wins = pairs.select(*LS, "slot", outcomes.alias("o")).select(*LS, "slot", "o.team_id", "o.heat", "o.prob")
-        won = cut_lineage(wins.groupBy(*LS, "slot", "team_id", "heat").agg(F.sum("prob").alias("prob")))
-        found.append(won)
-        dist = dist.unionByName(won.withColumnRenamed("slot", "node"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return (out.groupBy(*LS, "slot", "team_id").agg(F.sum("prob").alias("prob"))
-            .where(F.col("prob") > 0))
+    def walk(bracket: Bracket) -> list[tuple]:
+        beats = bracket.chances()
+        start = {team: heat for team, heat in bracket.rows("heat", "team", "value") if heat == heat}
+        nodes = {seed: (np.asarray([bracket.place[team]]), np.asarray([start.get(team, 0.0)]), np.ones(1))
+                 for seed, team in bracket.seeds.items()}
+        found = []
+        for slot, strong, weak in bracket.slots():
+            if strong not in nodes or weak not in nodes:
+                continue
+            (one, one_heat, one_prob), (other, other_heat, other_prob) = nodes[strong], nodes[weak]
+            plain = beats[one][:, other]
+            safe = np.clip(plain, 0.005, 0.995)
+            wins = 1 / (1 + np.exp(-(np.log(safe / (1 - safe)) + shift * (one_heat[:, None] - other_heat))))
+            mass = one_prob[:, None] * other_prob
+            states = []
+            for team, heat, chance, prob in ((one[:, None], one_heat[:, None], plain, mass * wins),
+                                             (other, other_heat, 1 - plain, mass * (1 - wins))):
+                boost = np.where(chance < 0.5, upset_boost * (1 + np.abs(chance - 0.5)), favourite_boost)
+                steps = (decay * heat + boost) / step
+                steps = np.sign(steps) * np.floor(np.abs(steps) + 0.5)
+                states.append(np.stack([np.broadcast_to(team, prob.shape).ravel(), steps.ravel(), prob.ravel()]))
+            team, steps, prob = np.concatenate(states, axis=1)
+            keys, at = np.unique(np.stack([team, steps]), axis=1, return_inverse=True)
+            prob = np.bincount(at.ravel(), weights=prob)
+            nodes[slot] = keys[0].astype(int), keys[1] * step, prob
+            total = np.bincount(nodes[slot][0], weights=prob, minlength=len(bracket.teams))
+            found += [(slot, bracket.teams[i], float(total[i])) for i in np.flatnonzero(total > 0)]
+        return found
+
+    return by_bracket([*tree_parts(seeds, slots), part("rating", strength, team="team_id", value="rating"),
+                       part("heat", start_heat, team="team_id", value="pre_tourney_heat_5g")], walk, ODDS_SCHEMA)
+
+
+def tournament_replay(seeds: DataFrame, slots: DataFrame, results: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Set the odds and picks of past brackets against what happened, one row per slot.
+
+    A slot's winner is the one of its two teams that beat the other in ``results`` (raw game
+    rows); it is unknown without such a row, if rows contradict each other or if a side is
+    unknown, and then later slots that it feeds are unknown too.  ``forecasts`` holds chances
+    ``Pred`` of the lower id per league, season and pair; brackets without any have no odds.
+    Only league-seasons with results are listed.
+    """
+    def walk(bracket: Bracket) -> list[tuple]:
+        beaten = set(bracket.rows("result", "team", "other"))
+        if not beaten:
+            return []
+        odds = bracket.odds() if bracket.rows("pair", "team") else {}
+        holder, found = dict(bracket.seeds), []
+        for slot, strong, weak in bracket.slots():
+            one, other = holder.get(strong), holder.get(weak)
+            won, lost = (one, other) in beaten, (other, one) in beaten
+            holder[slot] = winner = None if won == lost else one if won else other
+            pick = pick_prob = winner_prob = None
+            if slot in odds:
+                pick_at = int(np.argmax(odds[slot]))
+                pick, pick_prob = bracket.teams[pick_at], float(odds[slot][pick_at])
+                winner_prob = None if winner is None else float(odds[slot][bracket.place[winner]])
+            found.append((slot, one, other, winner, winner_prob, pick, pick_prob))
+        return found
+
+    played = results.select(F.col("League").alias("league"), F.col("Season").alias("season"), "WTeamID", "LTeamID")
+    return by_bracket([*tree_parts(seeds, slots), part("result", played, team="WTeamID", other="LTeamID"),
+                       pair_part(forecasts, seeds)], walk,
+                      "league string, season bigint, slot string, strong_team_id bigint, weak_team_id bigint, "
+                      "winner_id bigint, winner_prob double, pick_id bigint, pick_prob double")
 
 
 def advancement_table(odds: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -219,42 +290,33 @@ STRATEGIES = (("chalk", 0.40), ("upset", 0.25))
 
 
 def bracket_picks(odds: DataFrame, seeds: DataFrame, slots: DataFrame) -> DataFrame:
-    """Modal, chalk and upset picks per slot, with first-round upsets flagged."""
-    table = slot_table(slots)
-    leaves = seed_nodes(seeds)
-    # Weak-side membership of first-round slots, to flag upsets.
-    r1 = table.where(F.col("slot").startswith("R1"))
-    weak_side = r1.join(leaves.withColumnRenamed("node", "weak"), [*LS, "weak"]).select(*LS, "slot", "team_id") \
-        .unionByName(r1.join(odds.withColumnRenamed("slot", "weak"), [*LS, "weak"]).select(*LS, "slot", "team_id")) \
-        .distinct().withColumn("_weak", F.lit(True))
-    modal = odds.groupBy(*LS, "slot").agg(
-        F.max_by(F.struct("team_id", "prob"), F.struct(F.col("prob"), -F.col("team_id"))).alias("m"))
-    modal = modal.select(*LS, F.lit("modal").alias("strategy"), "slot", F.col("m.team_id").alias("team_id"),
-                         F.col("m.prob").alias("prob"))
-    strat = F.inline(F.array(*[F.struct(F.lit(n).alias("strategy"), F.lit(t).alias("threshold"))
-                              for n, t in STRATEGIES]))
-    picks = leaves.select(*LS, "node", "team_id", strat)
-    found = []
-    for level in LEVELS:
-        s = table.where(F.col("level") == level).select(*LS, "slot", "strong", "weak", strat)
-        sp = picks.select(*LS, "strategy", F.col("node").alias("strong"), F.col("team_id").alias("s_pick"))
-        wp = picks.select(*LS, "strategy", F.col("node").alias("weak"), F.col("team_id").alias("w_pick"))
-        o = odds.select(*LS, "slot", F.col("team_id").alias("w_pick"), F.col("prob").alias("w_prob"))
-        got = (s.join(sp, [*LS, "strategy", "strong"]).join(wp, [*LS, "strategy", "weak"])
-               .join(o, [*LS, "slot", "w_pick"], "left"))
-        pick = F.when(F.coalesce(F.col("w_prob"), F.lit(0.0)) >= F.col("threshold") - 1e-12, F.col("w_pick")) \
-            .otherwise(F.col("s_pick"))
-        chosen = cut_lineage(got.select(*LS, "strategy", "threshold", "slot", pick.alias("team_id")))
-        found.append(chosen)
-        picks = picks.unionByName(chosen.withColumnRenamed("slot", "node").select(*LS, "node", "team_id", "strategy",
-                                                                                 "threshold"))
-    rule = found[0]
-    for more in found[1:]:
-        rule = rule.unionByName(more)
-    rule = rule.join(odds, [*LS, "slot", "team_id"], "left").select(*LS, "strategy", "slot", "team_id", "prob")
-    out = modal.unionByName(rule).join(weak_side, [*LS, "slot", "team_id"], "left")
-    return out.select(*LS, "strategy", "slot", "team_id", "prob",
-                      (F.col("slot").startswith("R1") & F.coalesce(F.col("_weak"), F.lit(False))).alias("upset"))
+    """Modal, chalk and upset picks per slot, with first-round upsets flagged.
+
+    Modal picks are each slot's likeliest winner.  The other strategies follow the tree and
+    take the weak side's pick if its odds for the slot reach the strategy's threshold.
+    """
+    def walk(bracket: Bracket) -> list[tuple]:
+        chance: dict[str, dict[int, float]] = {}
+        for slot, team, prob in bracket.rows("odds", "a", "team", "value"):
+            chance.setdefault(slot, {})[int(team)] = prob
+        picks = [dict(bracket.seeds) for _ in STRATEGIES]
+        below = {seed: {team} for seed, team in bracket.seeds.items()}
+        found = []
+        for slot, strong, weak in bracket.slots():
+            known = chance.get(slot, {})
+            below[slot] = below.get(strong, set()) | below.get(weak, set())
+            chosen = [("modal", min(known, key=lambda team: (-known[team], team)))] if known else []
+            for (name, threshold), pick in zip(STRATEGIES, picks):
+                if strong in pick and weak in pick:
+                    enough = known.get(pick[weak], 0.0) >= threshold - 1e-12
+                    pick[slot] = pick[weak if enough else strong]
+                    chosen.append((name, pick[slot]))
+            found += [(name, slot, team, known.get(team), slot.startswith("R1") and team in below.get(weak, ()))
+                      for name, team in chosen]
+        return found
+
+    return by_bracket([*tree_parts(seeds, slots), part("odds", odds, a="slot", team="team_id", value="prob")], walk,
+                      "league string, season bigint, strategy string, slot string, team_id bigint, prob double, upset boolean")
 
 
 def strategy_comparison(picks: DataFrame) -> DataFrame:

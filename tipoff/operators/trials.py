@@ -67,14 +67,16 @@ def logistic_scores(inputs: np.ndarray, labels: np.ndarray, asked: np.ndarray, i
     return 1 / (1 + np.exp(-new @ weights))
 
 
-def fold_scores(training: DataFrame, trials: list[Trial], folds=FOLD_SEASONS, min_rows: int = 50) -> DataFrame:
+def fold_scores(training: DataFrame, trials: list[Trial], folds=FOLD_SEASONS, min_rows: int = 50,
+                asked: DataFrame | None = None) -> DataFrame:
     """Raw blended predictions of every fold season under every trial (``trial`` is its place in the list).
 
+    Each season's own pairs are scored, or the pairs of ``asked`` (with the same inputs) if given.
     A fold is left out if it has under ``min_rows`` earlier pairs, or if these hold one class only.
     """
     def fit_and_score(group: pd.DataFrame) -> pd.DataFrame:
         league, season, number = group["league"].iloc[0], group["fold_season"].iloc[0], group["trial"].iloc[0]
-        trial, old = trials[number], group["season"] < season
+        trial, old = trials[number], ~group["is_asked"]
         asked = group[~old]
         labels = group.loc[old, "target_low_wins"].to_numpy(dtype=float)
         if len(labels) < min_rows or asked.empty or labels.min() == labels.max():
@@ -94,10 +96,16 @@ def fold_scores(training: DataFrame, trials: list[Trial], folds=FOLD_SEASONS, mi
             "team_high": asked["team_high"], "target_low_wins": asked["target_low_wins"],
             "raw_pred": weight * model.probability(new, count) + (1 - weight) * steady}) for count in counts])
 
-    rows = assemble(training.where(F.col("target_low_wins").isNotNull() & F.col("league").isNotNull())).select(
-        "league", "season", "team_low", "team_high", "target_low_wins", vector_to_array("features").alias("inputs"))
-    later = F.filter(F.array(*[F.lit(s).cast("bigint") for s in folds]), lambda s: s >= F.col("season"))
-    dealt = rows.withColumn("fold_season", F.explode(later)) \
+    def inputs_of(pairs: DataFrame) -> DataFrame:
+        return assemble(pairs.where(F.col("league").isNotNull())).select(
+            "league", "season", "team_low", "team_high", "target_low_wins", vector_to_array("features").alias("inputs"))
+
+    known = inputs_of(training.where(F.col("target_low_wins").isNotNull()))
+    wanted = known if asked is None else inputs_of(asked.withColumn("target_low_wins", F.lit(None).cast("bigint")))
+    later = F.filter(F.array(*[F.lit(s).cast("bigint") for s in folds]), lambda s: s > F.col("season"))
+    dealt = (known.withColumn("is_asked", F.lit(False)).withColumn("fold_season", F.explode(later))
+             .unionByName(wanted.where(F.col("season").isin(*folds)).withColumn("is_asked", F.lit(True))
+                          .withColumn("fold_season", F.col("season").cast("bigint")))) \
         .withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
     # A stated count keeps the few, costly groups apart; by size alone they would be merged into one task.
     keys = ["league", "fold_season", "trial"]
@@ -147,6 +155,7 @@ def feature_ablation(training: DataFrame, params: BlendParams = BlendParams(), f
                         (without - F.col("baseline_brier")).alias("delta"))
 
 
-def walk_forward(training: DataFrame, params: BlendParams = BlendParams(), folds=FOLD_SEASONS, min_rows: int = 50) -> DataFrame:
-    """Raw blended predictions of each fold season from a model of earlier seasons only."""
-    return fold_scores(training, [Trial(params)], folds, min_rows).drop("trial", "n_trees")
+def walk_forward(training: DataFrame, params: BlendParams = BlendParams(), folds=FOLD_SEASONS, min_rows: int = 50,
+                 asked: DataFrame | None = None) -> DataFrame:
+    """Raw blended predictions of each fold season, or its ``asked`` pairs, from a model of earlier seasons only."""
+    return fold_scores(training, [Trial(params)], folds, min_rows, asked).drop("trial", "n_trees")

@@ -216,6 +216,21 @@ def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return Stages(spark, folder).walk_forward
 
 
+def tournament_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Past brackets as forecast by models of earlier seasons, set against what happened."""
+    from tipoff.operators import brackets
+    st = Stages(spark, folder)
+    seeds = st.tables["tourney_seeds"]
+    low = brackets.seed_nodes(seeds).where(F.col("season").isin(*models.FOLD_SEASONS)).select(
+        "league", "season", F.col("team_id").alias("team_low")).distinct()
+    # A bracket has at most 68 teams, so its pairs are few whatever the size of the tables.
+    pairs = low.join(low.withColumnRenamed("team_low", "team_high"), ["league", "season"]).where("team_low < team_high")
+    asked = features.pair_features(pairs, st.team, st.seed_nums, None)
+    chances = trials.walk_forward(st.training, st.params, asked=asked).select(
+        "league", F.col("fold_season").alias("season"), "team_low", "team_high", F.col("raw_pred").alias("Pred"))
+    return brackets.tournament_replay(seeds, st.tables["tourney_slots"], st.tables["tourney_results"], chances)
+
+
 def isotonic_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return Stages(spark, folder).knots
 
