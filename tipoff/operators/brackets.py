@@ -167,10 +167,11 @@ def momentum_odds(seeds: DataFrame, slots: DataFrame, strength: DataFrame, start
                 steps = np.sign(steps) * np.floor(np.abs(steps) + 0.5)
                 states.append(np.stack([np.broadcast_to(team, prob.shape).ravel(), steps.ravel(), prob.ravel()]))
             team, steps, prob = np.concatenate(states, axis=1)
-            keys, at = np.unique(np.stack([team, steps]), axis=1, return_inverse=True)
-            prob = np.bincount(at.ravel(), weights=prob)
-            nodes[slot] = keys[0].astype(int), keys[1] * step, prob
-            total = np.bincount(nodes[slot][0], weights=prob, minlength=len(bracket.teams))
+            lowest, span = steps.min(), int(np.ptp(steps)) + 1
+            summed = np.bincount((team * span + steps - lowest).astype(int), weights=prob)
+            held = np.flatnonzero(summed)
+            nodes[slot] = held // span, (held % span + lowest) * step, summed[held]
+            total = np.bincount(nodes[slot][0], weights=nodes[slot][2], minlength=len(bracket.teams))
             found += [(slot, bracket.teams[i], float(total[i])) for i in np.flatnonzero(total > 0)]
         return found
 
