@@ -87,8 +87,12 @@ def _elo_fold(params: EloParams):
             out_m = np.empty(2 * n)
             out_team = np.empty(2 * n, dtype=np.int64)
             out_seq = np.empty(2 * n, dtype=np.int64)
+            played = np.asarray([team is not None for team in high])
             for i in range(n):
                 lg, s = league[i], season[i]
+                if high[i] is None:  # a team's rating so far, not a game
+                    ratings[(lg, low[i])] = (ls[i], s)
+                    continue
                 rates = []
                 for team in (low[i], high[i]):
                     state = ratings.get((lg, team))
@@ -118,27 +122,30 @@ def _elo_fold(params: EloParams):
                 out_win[j], out_win[j + 1] = y, 1 - y
                 out_m[j], out_m[j + 1] = m, -m
                 out_seq[j] = out_seq[j + 1] = g
-            twice = np.repeat(np.arange(n), 2)
-            pick = pa.array(twice)
+            pick, both = pa.array(np.repeat(np.flatnonzero(played), 2)), np.repeat(played, 2)
             yield pa.RecordBatch.from_arrays([
                 batch.column("league").take(pick), batch.column("season").take(pick),
                 batch.column("day_num").take(pick), batch.column("game_key").take(pick),
-                pa.array(out_team), pa.array(out_before), pa.array(out_after), pa.array(out_p),
-                pa.array(out_em), pa.array(out_win), pa.array(out_m), pa.array(out_seq),
+                *[pa.array(out[both]) for out in (out_team, out_before, out_after, out_p, out_em, out_win, out_m, out_seq)],
             ], names=[f.name for f in ELO_SCHEMA.fields])
 
     return fold
 
 
-def elo_ratings(facts: DataFrame, params: EloParams = EloParams(), with_seq: bool = False) -> DataFrame:
+def elo_ratings(facts: DataFrame, params: EloParams = EloParams(), with_seq: bool = False,
+                start: DataFrame | None = None) -> DataFrame:
     """Game-by-game Elo with margin scaling, venue and season carry-over; two rows per game.
 
     Adds ``heat_delta`` (margin above expectation) and ``sw_heat_delta``
     (weighted by the outcome's surprise).  ``game_seq``, the game's place in
     its league's order, is kept when ``with_seq`` is set; it breaks ties
-    between repeated games in later windows.
+    between repeated games in later windows.  ``start`` holds the teams' last
+    rating (``elo``) and its ``season`` from games before all of ``facts``.
     """
     games = low_side_games(facts)
+    if start is not None:  # such rows have one team only and come before all games of their season
+        games = games.unionByName(start.select("league", "season", F.lit(-1).cast("bigint").alias("day_num"), F.col("team_id").alias("low"),
+                                               F.col("elo").alias("low_score")), allowMissingColumns=True)
     ordered = (games.repartition("league")
                .sortWithinPartitions("league", "season", "day_num", "game_key", "low_score",
                                      "high_score"))
