@@ -37,3 +37,17 @@ def test_failed_contract_leaves_its_report(spark, tmp_path):
 def test_model_only_needs_a_finished_run(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         runs.model_only(spark, str(tmp_path))
+
+
+def test_reruns_start_from_the_run_that_has_tables(spark, sf_tiny, tmp_path):
+    """Two reruns in a row both read the full run's tables and leave its record and files alone."""
+    first, preds = runs.run(spark, sf_tiny, str(tmp_path))
+    ids = {row.ID for row in preds.collect()}
+    for _ in range(2):
+        run_id, again = runs.model_only(spark, str(tmp_path))
+        assert run_id != first and {row.ID for row in again.collect()} == ids
+    log = {row.run_id: row for row in spark.read.parquet(f"{tmp_path}/runs").collect()}
+    assert len(log) == 3 and {row.source_run for row in log.values()} == {None, first}
+    counts = log[first].counts
+    assert counts["predictions"] == len(ids) and counts["game_fact"] == layers.silver_table(
+        spark, f"{tmp_path}/{first}", "game_fact").count() > 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.operators.quantiles import exact_quantiles
+
 # Stored column lists of the datasets a run requires.
 REQUIRED_COLUMNS = {
     "teams": ["TeamID", "League", "TeamName", "FirstD1Season", "LastD1Season"],
@@ -123,19 +125,24 @@ def prediction_id_diff(requested: DataFrame, preds: DataFrame) -> DataFrame:
 def table_profile(parsed: DataFrame) -> DataFrame:
     """Rows, season range and the distribution of Pred per league and overall."""
     p = F.col("Pred")
-    agg = parsed.groupingSets([[F.col("league")], []], F.col("league")).agg(
-        F.grouping("league").alias("_all"),
+    scoped = parsed.withColumn("in_scope", F.explode(F.array(
+        F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("league")),
+        F.struct(F.lit("league").alias("scope"), F.col("league")))))
+    agg = scoped.groupBy("in_scope").agg(
         F.count(F.lit(1)).alias("rows"), F.min("season").alias("min_season"),
         F.max("season").alias("max_season"), F.count(p).alias("non_null"),
         F.count_if(p.isNull()).alias("nulls"), F.avg(p).alias("mean"),
-        F.stddev_samp(p).alias("stddev"), F.min(p).alias("min"),
-        F.percentile(p, [0.25, 0.5, 0.75]).alias("_q"), F.max(p).alias("max"),
+        F.stddev_samp(p).alias("stddev"), F.min(p).alias("min"), F.max(p).alias("max"),
     )
-    return agg.select(
-        F.when(F.col("_all") == 1, "all").otherwise("league").alias("scope"),
-        "league", "rows", "min_season", "max_season", "non_null", "nulls", "mean",
+    quartiles = exact_quantiles(scoped, "in_scope", "Pred", (0.25, 0.5, 0.75))
+    # An empty table still has its total row.
+    total = parsed.sparkSession.range(1).select(F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("league")).alias("in_scope"))
+    every = agg.select("in_scope").unionByName(total).distinct()
+    return every.join(agg, "in_scope", "left").join(quartiles, "in_scope", "left").select(
+        "in_scope.scope", "in_scope.league", F.coalesce("rows", F.lit(0)).alias("rows"), "min_season", "max_season",
+        F.coalesce("non_null", F.lit(0)).alias("non_null"), F.coalesce("nulls", F.lit(0)).alias("nulls"), "mean",
         F.when(F.col("non_null") >= 2, F.col("stddev")).alias("stddev"), "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
+        F.col("quantiles")[0].alias("q25"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q75"), "max")
 
 
 def confidence_tails(preds: DataFrame, n: int = 10) -> DataFrame:

@@ -106,14 +106,18 @@ def team_search(teams: DataFrame, terms: DataFrame) -> DataFrame:
     """Resolve each ``term`` to the lowest matching team id: an integer is an id, else a case-insensitive regex.
 
     Ids meet the registry in an equi-join.  Patterns have no key to join on, so the asked
-    ones are each tried on every team name.
+    ones are each tried on every team name.  Letter case is ignored in any script; a term that
+    is no valid pattern matches nothing.
     """
     asked = terms.select(F.col("term").cast("string").alias("term")).distinct()
     is_id = F.col("term").rlike(r"^\s*-?[0-9]+\s*$")
     reg = teams.select(F.col("TeamID").alias("team_id"), F.col("TeamName").alias("team_name"),
                        F.col("League").alias("league"))
     by_id = asked.where(is_id).withColumn("team_id", F.trim("term").try_cast("bigint")).join(reg, "team_id")
-    by_name = asked.where(~is_id).join(reg, F.regexp_like("team_name", F.concat(F.lit("(?i)"), "term")))
+    pattern = F.concat(F.lit("(?iu)"), "term")
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    by_name = (asked.where(~is_id).withColumn("pattern", F.when(compiled.isNotNull(), pattern))
+               .join(reg, F.regexp_like("team_name", F.col("pattern"))).drop("pattern"))
     best = by_id.select("term", *reg.columns).unionByName(by_name).groupBy("term").agg(
         F.min_by(F.struct("team_id", "team_name", "league"), "team_id").alias("b"),
         F.count(F.lit(1)).alias("match_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import brackets, checks, conform, evaluation, leaderboards, ratings
-from tipoff.plans.layout import layer_path, new_run_id, output_root
+from tipoff.plans.layout import layer_path, new_run_id, output_root, write_counted
 from tipoff.plans.silver import parse_pair_ids, season_record, silver_conform
 from tipoff.sources.tables import RAW_TABLES, read_optional, read_table
 
@@ -81,7 +81,7 @@ def snapshot_tables(spark: SparkSession, folder: str, bronze_dir: str, tables=RA
     """Copy every raw table found to the bronze layer and report rows and columns.
 
     CSV sources are read with a header and inferred types.  Fails when no
-    table is found.  Counts are read back from the written copies.
+    table is found.
     """
     report = []
     for name in tables:
@@ -95,8 +95,7 @@ def snapshot_tables(spark: SparkSession, folder: str, bronze_dir: str, tables=RA
         if df is None:
             continue
         target = f"{bronze_dir.rstrip('/')}/{name}.parquet"
-        df.write.mode("overwrite").parquet(target)
-        report.append((name, spark.read.parquet(target).count(), len(df.columns), list(df.columns)))
+        report.append((name, write_counted(df, target), len(df.columns), list(df.columns)))
     if not report:
         raise FileNotFoundError(f"no input table found under {folder}")
     manifest = spark.createDataFrame(report, "table string, rows bigint, n_columns bigint, columns array<string>")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import conform, lines, resolve
-from tipoff.plans.layout import layer_path, new_run_id, output_root
+from tipoff.plans.layout import layer_path, new_run_id, output_root, write_counted
 from tipoff.sources import feed
 from tipoff.sources.tables import TableSet
 
@@ -31,11 +31,8 @@ def write_silver(tables: TableSet, run_dir: str) -> dict[str, int]:
     spark, counts = tables.spark, {}
 
     def keep(name: str, df: DataFrame, folders=()) -> DataFrame:
-        writer = df.repartition(*folders).write.partitionBy(*folders) if folders else df.write
-        writer.parquet(layer_path(run_dir, "silver", name))
-        written = silver_table(spark, run_dir, name)
-        counts[name] = written.count()
-        return written
+        counts[name] = write_counted(df.repartition(*folders) if folders else df, layer_path(run_dir, "silver", name), folders)
+        return silver_table(spark, run_dir, name)
 
     def report(name: str, df: DataFrame) -> None:
         df.write.json(layer_path(run_dir, "report", name))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_SETTING = "spark.tipoff.output.dir"
 
@@ -25,3 +26,11 @@ def new_run_id(prefix: str = "run") -> str:
 
 def layer_path(run_dir: str, layer: str, table: str) -> str:
     return f"{run_dir.rstrip('/')}/{layer}/{table}"
+
+
+def write_counted(df: DataFrame, path: str, folders: tuple[str, ...] = ()) -> int:
+    """Write a table as Parquet, in one folder per value of ``folders``; returns its rows, counted on the way."""
+    seen = Observation()
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
+    (writer.partitionBy(*folders) if folders else writer).parquet(path)
+    return seen.get.get("rows", 0)

@@ -18,7 +18,7 @@ from tipoff.operators import checks, features
 from tipoff.plans.analysis import snapshot_tables
 from tipoff.plans.feed import ingest_feed
 from tipoff.plans.layers import write_silver
-from tipoff.plans.layout import layer_path, new_run_id, output_root
+from tipoff.plans.layout import layer_path, new_run_id, output_root, write_counted
 from tipoff.plans.modeling import Stages
 from tipoff.sources import feed
 from tipoff.sources.tables import RAW_TABLES, TableSet, read_optional
@@ -37,20 +37,15 @@ def _record(spark, root, run_id, mode, source, status, started, counts, run_dir)
     rec.write.mode("append").parquet(f"{root}/runs")
 
 
-def _write(df: DataFrame, path: str) -> int:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
-
-
 def _publish(st: Stages, run_dir: str, counts: dict) -> DataFrame:
     """Writes gold tables and predictions; returns the written predictions."""
     spark = st.spark
-    counts["team_season_features"] = _write(st.team, layer_path(run_dir, "gold", "team_season_features"))
+    counts["team_season_features"] = write_counted(st.team, layer_path(run_dir, "gold", "team_season_features"))
     from tipoff.operators.conform import game_summary
-    counts["game_features"] = _write(game_summary(st.facts), layer_path(run_dir, "gold", "game_features"))
-    counts["pairwise_features"] = _write(st.pair_features, layer_path(run_dir, "gold", "pairwise_features"))
+    counts["game_features"] = write_counted(game_summary(st.facts), layer_path(run_dir, "gold", "game_features"))
+    counts["pairwise_features"] = write_counted(st.pair_features, layer_path(run_dir, "gold", "pairwise_features"))
     preds_path = layer_path(run_dir, "gold", "predictions")
-    counts["predictions"] = _write(st.predictions, preds_path)
+    counts["predictions"] = write_counted(st.predictions, preds_path)
     preds = spark.read.parquet(preds_path)
     preds.write.options(**CSV_OPTIONS).csv(layer_path(run_dir, "report", "predictions_csv"))
     features.feature_completeness(st.pair_features).coalesce(1).write.mode("overwrite") \
@@ -120,10 +115,14 @@ def _daily_window(spark, tables: TableSet, day, target_season: int, folder: str)
 
 
 def latest_finished(spark: SparkSession, root: str):
+    """Record of the newest finished run that has bronze and silver tables of its own, or None.
+
+    A model-only run has none: it reads those of the run that its ``source_run`` names.
+    """
     runs = _runs(spark, root)
     if runs is None:
         return None
-    row = runs.where(F.col("status") == "finished").orderBy(F.col("finished_at").desc()).limit(1).collect()
+    row = runs.where((F.col("status") == "finished") & F.col("source_run").isNull()).orderBy(F.col("finished_at").desc()).limit(1).collect()
     return row[0] if row else None
 
 
