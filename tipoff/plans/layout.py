@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "spark.tipoff.output.dir"
 
@@ -29,8 +28,10 @@ def layer_path(run_dir: str, layer: str, table: str) -> str:
 
 
 def write_counted(df: DataFrame, path: str, folders: tuple[str, ...] = ()) -> int:
-    """Write a table as Parquet, in one folder per value of ``folders``; returns its rows, counted on the way."""
-    seen = Observation()
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
-    (writer.partitionBy(*folders) if folders else writer).parquet(path)
-    return seen.get.get("rows", 0)
+    """Write a table as Parquet, in one folder per value of ``folders``; returns its rows.
+
+    The count reads no column of the written files.  Metrics observed while writing would save
+    that scan, but a session that has used them can't send fitted MLlib models to its tasks.
+    """
+    (df.write.partitionBy(*folders) if folders else df.write).parquet(path)
+    return df.sparkSession.read.parquet(path).count()
