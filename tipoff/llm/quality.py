@@ -216,7 +216,7 @@ class Remembered(dict):
         self._weights = weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = weight = self._weights.get(number_of(word), 0.0)
         return weight

@@ -43,7 +43,7 @@ class Shingler:
     def __call__(self, text: str) -> np.ndarray:
         """Distinct n-gram hashes, sorted; a shorter text is one n-gram, one without words has none."""
         words = WORD.findall(text.lower())
-        if len(self._known) > 500_000:
+        if len(self._known) > 200_000:
             self._known.clear()
         known = self._known
         for word in set(words).difference(known):
@@ -189,7 +189,7 @@ def compare_tiles(tiled: DataFrame, similarity: float) -> DataFrame:
             return []
         ids, blocks, copies = (np.asarray([row[name] for row in rows]) for name in ("text_id", "block", "copies"))
         earlier = np.asarray([[bucket or 0 for bucket in row["earlier"]] for row in rows])
-        links, roots = compare(ids, blocks, copies, earlier, [np.frombuffer(row["shingles"], dtype=np.uint64) for row in rows], similarity)
+        links, roots = compare(ids, blocks, copies, earlier, [np.frombuffer(row["shingles"], dtype="<u4") for row in rows], similarity)
         return [(int(i), int(r), int(n)) for i, r, n in zip(ids, roots, links) if n]
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -243,7 +243,8 @@ def text_classes(keyed: DataFrame, walked: DataFrame, similarity: float = SIMILA
     def shingle_sets(batches):
         shingle = Shingler()
         for batch in small_batches(batches, limit=1 << 20):
-            sets = [shingle(text).tobytes() for text in texts_of(batch)]
+            # The upper halves of the hashes tell the shingles of two texts apart and take half the room.
+            sets = [np.unique(shingle(text) >> np.uint64(32)).astype("<u4").tobytes() for text in texts_of(batch)]
             yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
 
     place = "tile:long,block:int,earlier:array<long>"

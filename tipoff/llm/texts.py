@@ -36,7 +36,10 @@ def text_key(text: Column) -> Column:
 
 def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text",
                   limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices whose texts hold about ``limit`` bytes, or one row."""
+    """Cut Arrow batches into slices whose texts hold about ``limit`` bytes, or one row.
+
+    At the end Arrow's free memory goes back to the system, since workers live on after a task.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         first = held = 0
@@ -47,6 +50,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text",
             held += size
         if first < len(sizes):
             yield batch.slice(first)
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, text: str = "text") -> list[str]:
