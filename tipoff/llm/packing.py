@@ -30,7 +30,7 @@ GROUP_CHARS = 8_000_000
 #: A sequence with more free room than this is filled by cutting.
 SPARE = 16
 #: Words whose ids a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 450_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
