@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.operators.resolve import CONFORM_FEED_GAMES_SQL
@@ -50,23 +50,27 @@ def reconcile(counts: DataFrame) -> DataFrame:
     return sums.withColumn("status", status)
 
 
+def home_chance() -> Column:
+    """The home side's win chance that a quote's two moneylines imply, without the bookmaker's margin."""
+    def implied(line):
+        x = F.col(line)
+        return F.when(x < 0, -x / (100 - x)).otherwise(100 / (100 + x))
+
+    return implied("home_moneyline") / (implied("home_moneyline") + implied("away_moneyline"))
+
+
 def market_accuracy(games: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per season and provider: errors of quoted spreads and totals, and the Brier score of the moneylines."""
     final = games.where((F.col("status") == "final") & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()) \
         .select("game_id", "season", (F.col("home_score") - F.col("away_score")).alias("m"),
                 (F.col("home_score") + F.col("away_score")).alias("total"))
 
-    def implied(line):
-        x = F.col(line)
-        return F.when(x < 0, -x / (100 - x)).otherwise(100 / (100 + x))
-
-    chance = implied("home_moneyline") / (implied("home_moneyline") + implied("away_moneyline"))
     off = F.col("m") + F.col("spread")
     joined = quotes.where(F.col("provider").isNotNull()).drop("season").join(final, "game_id")
     return joined.groupBy("season", "provider").agg(
         F.count(F.lit(1)).alias("games"), F.avg(F.abs(off)).alias("spread_mae"), F.avg(off).alias("spread_bias"),
         F.avg(F.abs(F.col("total") - F.col("over_under"))).alias("total_mae"),
-        F.avg(F.when(F.col("m") != 0, F.pow(chance - (F.col("m") > 0).cast("double"), 2))).alias("moneyline_brier"))
+        F.avg(F.when(F.col("m") != 0, F.pow(home_chance() - (F.col("m") > 0).cast("double"), 2))).alias("moneyline_brier"))
 
 
 # Games of both sources per season and pair, matched by equal scores, as DuckDB SQL.

@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tipoff.operators import lines as line_ops
-from tipoff.operators import reconcile, resolve
+from tipoff.operators import map_audit, reconcile, resolve
 from tipoff.plans.layout import layer_path, new_run_id, output_root
 from tipoff.session import cut_lineage
-from tipoff.sources import feed
-from tipoff.sources.tables import read_optional, read_table
+from tipoff.sources import feed, landed_json
+from tipoff.sources.tables import read_optional, read_table, table_path
 
 
 def feed_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +133,6 @@ FEED_DATASETS = (
 
 
 def _empty(spark: SparkSession, dataset: str):
-    from pyspark.sql import types as T
     if dataset == "games":
         return spark.createDataFrame([], feed.GAME_SCHEMA)
     if dataset == "lines":
@@ -176,3 +176,23 @@ def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Feed landing into a fresh run folder under the output root; returns the status report."""
     run_dir = f"{output_root(spark)}/{new_run_id('feed')}"
     return ingest_feed(spark, folder, layer_path(run_dir, "bronze", ""))
+
+
+def land_json(spark: SparkSession, landing: str, target: str, schemas: dict[str, T.StructType]) -> DataFrame:
+    """Turn landed JSON files into the raw and the typed feed tables; returns the status report.
+
+    ``landing`` has a folder of text files per source that ``schemas`` names.  Payloads go to
+    ``target``/raw, where every feed job can read them, broken lines to ``target``/broken and the
+    typed tables to ``target``/typed.
+    """
+    for source, schema in schemas.items():
+        lines = landed_json.parsed_lines(spark, f"{landing.rstrip('/')}/{source}", schema)
+        landed_json.payloads(lines).write.parquet(table_path(f"{target}/raw", source))
+        landed_json.broken_lines(lines).write.parquet(f"{target}/broken/{source}")
+    return ingest_feed(spark, f"{target}/raw", f"{target}/typed")
+
+
+def team_map_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the teams found by name against the results that they played."""
+    return map_audit.team_map_audit(feed_team_names(spark, folder), _ids(spark, folder), feed_games(spark, folder),
+                                    read_table(spark, folder, "regular_results"), read_table(spark, folder, "tourney_results"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.operators import history, ratings
+from tipoff.operators import forecasts, history, ratings
+from tipoff.plans import feed
 from tipoff.plans.layout import layer_path, new_run_id, output_root
 from tipoff.plans.silver import silver_conform
 from tipoff.session import cut_lineage
@@ -68,3 +69,20 @@ def pregame_features(spark: SparkSession, folder: str) -> DataFrame:
     facts = silver_conform(spark, folder)
     days = history.team_days(facts, ratings.elo_ratings(facts, with_seq=True), read_table(spark, folder, "rankings"))
     return history.pregame_features(facts, cut_lineage(days))
+
+
+def game_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of the lower id in every regular-season game, by a model of the league's earlier seasons."""
+    return forecasts.forecast_games(pregame_features(spark, folder)).select(
+        "league", "season", "day_num", "game_key", "team_low", "team_high", "target_low_wins", "pred")
+
+
+def model_against_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the model's and the market's chance of every quoted men's game, and a report of both scores per season."""
+    run_dir = f"{output_root(spark)}/{new_run_id('market')}"
+    path = layer_path(run_dir, "gold", "model_against_market")
+    forecasts.against_market(forecasts.forecast_games(pregame_features(spark, folder)), silver_conform(spark, folder),
+                             feed.conform_feed_games(spark, folder), feed.feed_lines(spark, folder)).write.parquet(path)
+    games = spark.read.parquet(path)
+    forecasts.market_report(games).write.json(layer_path(run_dir, "report", "market_brier"))
+    return games
