@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tipoff.operators import models, trials
+from tipoff.operators import logistic, models, trials
 from tipoff.operators.features import FEATURE_NAMES
+from tipoff.plans import modeling
 
 
 def _training(spark, n=240, seed=7):
@@ -21,56 +24,47 @@ def _training(spark, n=240, seed=7):
     return spark.createDataFrame(rows, schema)
 
 
-def _brier_and_base(model, df):
-    data = models.assemble(df)
-    if hasattr(model, "score"):
-        row = data.agg(F.avg(F.pow(model.score() - F.col("label"), 2)).alias("b"), F.avg("label").alias("base")).first()
-        return row["b"], row["base"]
-    scored = model.setProbabilityCol("_p").setPredictionCol("_y").setRawPredictionCol("_r").transform(data)
-    row = scored.agg(F.avg(F.pow(models.vector_to_array("_p")[1] - F.col("label"), 2)).alias("b"),
-                     F.avg("label").alias("base")).first()
-    return row["b"], row["base"]
-
-
-def test_logistic_beats_base_rate(spark):
-    df = _training(spark)
-    model = models.fit_logistic(models.assemble(df))
-    brier, base = _brier_and_base(model, df)
-    assert brier < base * (1 - base)
+def test_models_beat_the_base_rate_on_held_out_pairs(spark):
+    df = _training(spark, n=900)
+    fitted = models.fit_models(df.where("season < 2019"), models.BlendParams(trees=models.TreeParams(150, 150)))
+    for weight in (0, 1):
+        scored = models.blend_scores(df.where("season >= 2019"), fitted, models.BlendParams(weight))
+        brier, base = scored.agg(F.avg(F.pow(F.col("raw_pred") - F.col("target_low_wins"), 2)), F.avg("target_low_wins")).first()
+        assert brier < 0.8 * base * (1 - base)
 
 
-def test_boosted_trees_beat_base_rate(spark):
+def test_summary_scores_models_on_their_own_rows(spark):
     df = _training(spark)
-    model = models.fit_trees(models.assemble(df), 40)
-    assert len(model.leaves) == 40
-    brier, base = _brier_and_base(model, df)
-    assert brier < base * (1 - base)
-
-
-def test_boosted_trees_beat_base_rate_on_held_out_pairs(spark):
-    df = _training(spark, n=900)
-    model = models.fit_trees(models.assemble(df.where("season < 2019")), 150)
-    brier, base = _brier_and_base(model, df.where("season >= 2019"))
-    assert brier < 0.8 * base * (1 - base)
+    fitted = models.fit_models(df, models.BlendParams(trees=models.TreeParams(40, 40))).cache()
+    for member, weight in (("trees", 1), ("logistic", 0)):
+        row = models.model_fit_summary(fitted, member).first()
+        scored = models.blend_scores(df, fitted, models.BlendParams(weight))
+        brier, base = scored.agg(F.avg(F.pow(F.col("raw_pred") - F.col("target_low_wins"), 2)), F.avg("target_low_wins")).first()
+        assert (row.league, row.model_present, row.n_train) == ("M", True, 240)
+        assert row.train_brier == pytest.approx(brier) and brier < base * (1 - base)
+    gains = models.feature_importance(fitted).orderBy("rank").collect()
+    assert gains[0].feature == FEATURE_NAMES[0] and sum(r.importance for r in gains) == pytest.approx(1, abs=1e-4)
+    assert [r.rank for r in gains] == list(range(1, len(FEATURE_NAMES) + 1))
 
 
 def test_no_model_for_one_class_or_no_rows(spark):
-    df = _training(spark).withColumn("target_low_wins", F.lit(1).cast("bigint"))
-    assert models.fit_logistic(models.assemble(df)) is None
-    assert models.fit_trees(models.assemble(df.limit(0)), 5) is None
+    df = _training(spark)
+    fitted = models.fit_models(df.withColumn("target_low_wins", F.lit(1).cast("bigint")))
+    assert [(r.league, r.trees, r.logistic, r.n_train) for r in fitted.collect()] == [("M", None, None, 240)]
+    assert models.fit_models(df.limit(0)).count() == 0
+    asked = df.unionByName(df.withColumn("league", F.lit(None).cast("string")))
+    scored = models.blend_scores(asked, fitted)
+    assert scored.select(df.columns).exceptAll(asked).count() == 0 and scored.count() == 480
+    assert [r[0] for r in scored.select("raw_pred").distinct().collect()] == [0.5]
 
 
 def test_blend_counts_missing_member_as_half(spark):
     df = _training(spark)
-    blend = models.fit_blend(df, "M", models.BlendParams(), trees=False)
-    scored = models.blend_scores(df, blend)
-    direct = blend.logistic.setProbabilityCol("_p").setPredictionCol("_y").setRawPredictionCol("_r") \
-        .transform(models.assemble(df)).select(models.vector_to_array("_p")[1].alias("l")).collect()
-    got = [r["raw_pred"] for r in scored.collect()]
-    for g, d in zip(got, direct):
-        assert g == pytest.approx(0.7 * 0.5 + 0.3 * d["l"], abs=1e-12)
-    none = models.blend_scores(df, None).select("raw_pred").distinct().collect()
-    assert [r[0] for r in none] == [0.5]
+    fitted = models.fit_models(df, models.BlendParams(trees=models.TreeParams(3, 3)))
+    key = ["team_low", "raw_pred"]
+    steady = dict(map(tuple, models.blend_scores(df, fitted, models.BlendParams(0)).select(key).collect()))
+    alone = models.blend_scores(df, fitted.withColumn("trees", F.lit(None).cast("binary"))).select(key).collect()
+    assert len(alone) == 240 and all(p == pytest.approx(0.7 * 0.5 + 0.3 * steady[team]) for team, p in alone)
 
 
 def test_isotonic_worked_example(spark):
@@ -122,12 +116,13 @@ def test_calibration_join_equals_linear_interpolation(spark):
         assert y == pytest.approx(float(np.interp(x, xs, ys)), abs=1e-12)
 
 
-def test_trial_logistic_equals_the_library_fit(spark):
-    df = _training(spark)
-    model = models.fit_logistic(models.assemble(df))
-    rows = model.setProbabilityCol("_p").transform(models.assemble(df)).select("features", "label", "_p").collect()
-    inputs, labels = np.array([r["features"].toArray() for r in rows]), np.array([r["label"] for r in rows])
-    assert trials.logistic_scores(inputs, labels, inputs, 0.5) == pytest.approx([r["_p"][1] for r in rows], abs=1e-4)
+def test_logistic_equals_the_library_fit(spark):
+    rows = _training(spark).select("target_low_wins", models.input_list().alias("inputs")).collect()
+    inputs, labels = np.array([r.inputs for r in rows]), np.array([float(r.target_low_wins) for r in rows])
+    data = spark.createDataFrame([(float(y), Vectors.dense(x)) for x, y in zip(inputs, labels)], ["label", "features"])
+    model = LogisticRegression(regParam=2 / len(labels), standardization=True, maxIter=200, tol=1e-9).fit(data)
+    expected = [r.probability[1] for r in model.transform(data).collect()]
+    assert logistic.fit(inputs, labels, 0.5).probability(inputs) == pytest.approx(expected, abs=1e-4)
 
 
 def test_grid_search_scores_each_setting_as_its_own_fit(spark):
@@ -150,3 +145,14 @@ def test_ablation_shows_which_input_helps(spark):
     assert set(rows) == set(FEATURE_NAMES[:4])
     assert max(rows.values(), key=lambda r: r["delta"])["feature"] == FEATURE_NAMES[0]
     assert all(r["delta"] == pytest.approx(r["brier_without"] - r["baseline_brier"]) for r in rows.values())
+
+
+def test_head_to_head_does_not_know_past_results(spark, sf_tiny):
+    """A model that had learned the season's games would repeat their results with a Brier score near 0."""
+    games = modeling.training_pairs(spark, sf_tiny).where("season = 2024").select(
+        "league", F.col("team_high").alias("team_a"), F.col("team_low").alias("team_b"), (1 - F.col("target_low_wins")).alias("a_won"))
+    asked = games.select("league", F.lit(2024).cast("long").alias("season"), "team_a", "team_b").distinct()
+    found = modeling.head_to_head(spark, sf_tiny, asked).select("league", "team_a", "team_b", "p_a_wins").distinct()
+    assert found.count() == asked.count()
+    joined = found.join(games, ["league", "team_a", "team_b"])
+    assert joined.agg(F.avg(F.pow(F.col("p_a_wins") - F.col("a_won"), 2))).first()[0] > 0.05

@@ -7,14 +7,9 @@ Trees are grown level by level on quantile bins with Newton steps for the log-lo
 
 from __future__ import annotations
 
-import pickle
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 BINS = 64
 #: Pull of leaf values towards zero.
@@ -42,14 +37,6 @@ class BoostedTrees:
             total += leaves[node - inner]
         return 1 / (1 + np.exp(-total))
 
-    def score(self, vector: str = "features") -> Column:
-        """Win probability of each row from its feature vector."""
-        @F.pandas_udf("double")
-        def scored(values: pd.Series) -> pd.Series:
-            return pd.Series(self.probability(np.stack(values.to_numpy())) if len(values) else [], dtype="float64")
-
-        return scored(vector_to_array(F.col(vector)))
-
 
 def grow(inputs: np.ndarray, labels: np.ndarray, rounds: int, depth: int, rate: float, rows_share: float,
          columns_share: float, min_child: int, seed: int) -> BoostedTrees:
@@ -92,17 +79,3 @@ def grow(inputs: np.ndarray, labels: np.ndarray, rounds: int, depth: int, rate:
         model.leaves[tree] = rate * sums[0] / (sums[1] + SHRINK)
         total += model.leaves[tree][node]
     return model
-
-
-def fit(train: DataFrame, **settings) -> BoostedTrees:
-    """Fit on rows with a vector ``features`` and a 0/1 ``label``, in one task.
-
-    Rows are put in a fixed order first, so the trees do not depend on partitions.
-    """
-    def one(group: pd.DataFrame) -> pd.DataFrame:
-        inputs, labels = np.stack(group["inputs"].to_numpy()), group["label"].to_numpy(dtype=float)
-        order = np.lexsort((labels, *inputs.T))
-        return pd.DataFrame({"model": [pickle.dumps(grow(inputs[order], labels[order], **settings))]})
-
-    rows = train.select(vector_to_array(F.col("features")).alias("inputs"), "label")
-    return pickle.loads(rows.groupBy().applyInPandas(one, "model binary").first()["model"])

@@ -1,28 +1,30 @@
 """Win-probability models: boosted trees, logistic regression, blend and calibration.
 
-One model pair per league.  Training sets are tournament pairs (small next
-to the rating inputs), so all trees of a fit grow in one task, and the fits
-of several leagues run side by side.  Only fitted parameters live on the
-driver; scoring is a ``transform`` over the distributed pair table.  The
-many fits of walk-forward folds are one Spark job in ``trials``.
+One model pair per league.  Training sets are tournament pairs (small next to the rating
+inputs), so each league is fitted in one group of a job.  Models stay in a table, one row a
+league, and meet the pairs that they score in the tasks.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import pickle
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tipoff.operators import boosting
+from tipoff.operators import boosting, logistic
 from tipoff.operators.evaluation import clip_margin
 from tipoff.operators.features import FEATURE_NAMES
 
+MODELS_SCHEMA = ("league string, n_train bigint, trees binary, logistic binary, importances array<double>, trees_brier double, "
+                 "logistic_brier double")
+
 
 @dataclass(frozen=True)
 class TreeParams:
@@ -46,93 +48,65 @@ class BlendParams:
     trees: TreeParams = field(default_factory=TreeParams)
 
 
-@dataclass
-class Blend:
-    league: str
-    features: tuple
-    trees: object | None
-    logistic: object | None
-    n_train: int = 0
-
-    @property
-    def present(self) -> bool:
-        return self.trees is not None or self.logistic is not None
+def input_list(features=FEATURE_NAMES) -> Column:
+    """The model's inputs as one array, null and NaN as 0."""
+    return F.array(*[F.nanvl(F.coalesce(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0)) for name in features])
 
 
-def assemble(df: DataFrame, features=FEATURE_NAMES) -> DataFrame:
-    """Feature vector with nulls as 0 and a double label when present."""
-    filled = df.fillna(0.0, subset=list(features))
-    out = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(filled)
-    if "target_low_wins" in out.columns:
-        out = out.withColumn("label", F.col("target_low_wins").cast("double"))
-    return out
+def fit_models(training: DataFrame, params: BlendParams = BlendParams()) -> DataFrame:
+    """Both models of every league, each league's fit a group of one job.
 
-
-def _classes(train: DataFrame):
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).first()
-    return row["n"], (row["lo"] is not None and row["lo"] != row["hi"])
-
-
-def fit_trees(train: DataFrame, n_trees: int, p: TreeParams = TreeParams(), max_depth: int | None = None,
-              step_size: float | None = None, min_child: int | None = None):
-    """Boosted trees with all ``n_trees`` rounds, or None with no rows or one class."""
-    n, two = _classes(train)
-    if n == 0 or not two:
-        return None
-    return boosting.fit(train, rounds=n_trees, depth=max_depth or p.max_depth, rate=step_size or p.step_size,
-                        rows_share=p.subsample, columns_share=p.column_sample,
-                        min_child=min_child or p.min_child, seed=p.seed)
-
-
-def fit_logistic(train: DataFrame, inverse_strength: float = 0.5):
-    """Standardised L2 logistic regression with penalty 1/(C n) on the mean log-loss."""
-    n, two = _classes(train)
-    if n == 0 or not two:
-        return None
-    lr = LogisticRegression(regParam=1.0 / (inverse_strength * n), elasticNetParam=0.0, standardization=True,
-                            maxIter=200, tol=1e-9)
-    return lr.fit(train)
-
-
-def fit_blend(train: DataFrame, league: str, params: BlendParams = BlendParams(),
-              features=FEATURE_NAMES, trees: bool = True) -> Blend:
-    data = assemble(train.where(F.col("target_low_wins").isNotNull()), features).select("features", "label")
-    data = data.cache()
-    n = data.count()
-    try:
-        trees = fit_trees(data, params.trees.trees_for(league), params.trees) if trees else None
-        logistic = fit_logistic(data, params.inverse_strength)
-    finally:
-        data.unpersist()
-    return Blend(league, tuple(features), trees, logistic, n)
-
-
-def _p1(col: str):
-    return vector_to_array(F.col(col))[1]
-
-
-def blend_scores(df: DataFrame, blend: Blend | None, params: BlendParams = BlendParams(),
-                 out: str = "raw_pred") -> DataFrame:
-    """Adds ``out`` = w * trees + (1 - w) * logistic, a missing member counting as 0.5."""
-    if blend is None or not blend.present:
-        return df.withColumn(out, F.lit(0.5))
-    data = assemble(df, blend.features)
-    t = l = F.lit(0.5)
-    if blend.trees is not None:
-        t = blend.trees.score()
-    if blend.logistic is not None:
-        data = blend.logistic.setProbabilityCol("_pl").setPredictionCol("_yl").setRawPredictionCol("_rl").transform(data)
-        l = _p1("_pl")
-    w = params.tree_weight
-    data = data.withColumn(out, F.lit(w) * t + F.lit(1.0 - w) * l)
-    return data.select(*df.columns, out)
-
-
-def run_side_by_side(spark, tasks):
-    """Runs independent fits side by side, up to two per core."""
-    workers = max(1, min(16, 2 * spark.sparkContext.defaultParallelism, len(tasks)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(lambda f: f(), tasks))
+    Returns one row per league of ``training``: the fitted models (null without rows or with one
+    class), labelled rows, gains of the trees' inputs and each model's Brier score on its own rows.
+    """
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        league, known = group["league"].iloc[0], group[group["target_low_wins"].notna()]
+        row = {"league": league, "n_train": len(known), "trees": None, "logistic": None, "importances": None,
+               "trees_brier": None, "logistic_brier": None}
+        labels = known["target_low_wins"].to_numpy(dtype=float)
+        if len(labels) and labels.min() < labels.max():
+            # A fixed order, so that the trees do not depend on partitions.
+            inputs = np.stack(known["inputs"].to_numpy())
+            order = np.lexsort((labels, *inputs.T))
+            inputs, labels, p = inputs[order], labels[order], params.trees
+            trees = boosting.grow(inputs, labels, p.trees_for(league), p.max_depth, p.step_size, p.subsample,
+                                  p.column_sample, p.min_child, p.seed)
+            steady = logistic.fit(inputs, labels, params.inverse_strength)
+            row |= {"trees": pickle.dumps(trees), "logistic": pickle.dumps(steady), "importances": trees.importances,
+                    "trees_brier": np.mean((trees.probability(inputs) - labels) ** 2),
+                    "logistic_brier": np.mean((steady.probability(inputs) - labels) ** 2)}
+        return pd.DataFrame([row])
+
+    rows = training.where(F.col("league").isNotNull()).select("league", "target_low_wins", input_list().alias("inputs"))
+    # A stated count keeps the few, costly groups apart; by size alone they would be merged into one task.
+    return rows.repartition(64, "league").groupBy("league").applyInPandas(fit, MODELS_SCHEMA)
+
+
+def blend_scores(pairs: DataFrame, models: DataFrame, params: BlendParams = BlendParams(), out: str = "raw_pred",
+                 parts: int = 32) -> DataFrame:
+    """Adds ``out`` = w * trees + (1 - w) * logistic to every pair, a missing model counting as 0.5.
+
+    All leagues are scored in one pass: each league's pairs are dealt into ``parts`` and every
+    part meets a copy of the league's models.
+    """
+    weight, columns = params.tree_weight, pairs.columns
+
+    def scored(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        found = np.full(len(rows), 0.5)
+        if len(rows) and len(fitted):
+            inputs = np.asarray(rows.column("model_inputs").to_pylist(), dtype=float)
+            members = [fitted.column(name)[0].as_py() for name in ("trees", "logistic")]
+            each = [pickle.loads(m).probability(inputs) if m else 0.5 for m in members]
+            found = weight * each[0] + (1 - weight) * each[1] + np.zeros(len(rows))
+        return rows.select(columns).append_column(out, pa.array(found, pa.float64()))
+
+    dealt = pairs.withColumns({"model_inputs": input_list(),
+                               "model_part": F.pmod(F.xxhash64("season", "team_low", "team_high"), F.lit(parts))})
+    copies = models.select("league", "trees", "logistic", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+                           .alias("model_part"))
+    keys = ("league", "model_part")
+    schema = T.StructType([*pairs.schema.fields, T.StructField(out, T.DoubleType())])
+    return dealt.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(scored, schema)
 
 
 def leagues_of(df: DataFrame) -> list[str]:
@@ -140,27 +114,6 @@ def leagues_of(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.select("league").where(F.col("league").isNotNull()).distinct().collect())
 
 
-def fit_per_league(training: DataFrame, params: BlendParams = BlendParams(), features=FEATURE_NAMES) -> dict:
-    leagues = leagues_of(training)
-    blends = run_side_by_side(training.sparkSession,
-                   [lambda lg=lg: fit_blend(training.where(F.col("league") == lg), lg, params, features)
-                    for lg in leagues])
-    return dict(zip(leagues, blends))
-
-
-def score_by_league(df: DataFrame, blends: dict, params: BlendParams = BlendParams(), out: str = "raw_pred") -> DataFrame:
-    """Scores each league's rows with its blend; rows of other leagues get 0.5."""
-    parts = []
-    for lg, blend in blends.items():
-        parts.append(blend_scores(df.where(F.col("league") == lg), blend, params, out))
-    rest = df.where(F.col("league").isNull() | ~F.col("league").isin(list(blends) or [""]))
-    parts.append(rest.withColumn(out, F.lit(0.5)))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
 FOLD_SEASONS = tuple(range(2019, 2026))
 
 
@@ -242,47 +195,27 @@ def seed_clip(p, seed_low, seed_high, default_seed: int = 8):
     return F.when(p < e, e).when(p > F.lit(1.0) - e, F.lit(1.0) - e).otherwise(p)
 
 
-def score_pairs(features: DataFrame, blends: dict, knots: DataFrame | None,
-                params: BlendParams = BlendParams()) -> DataFrame:
-    """Per requested id: blend, calibrate where a calibrator exists, clip by seed gap; 0.5 without a model."""
-    scored = score_by_league(features, blends, params)
-    if knots is not None:
-        scored = calibrate(scored, knots)
-    else:
-        scored = scored.withColumn("calibrated", F.col("raw_pred"))
-    has_model = F.col("league").isin([lg for lg, b in blends.items() if b.present] or [""])
-    pred = F.when(has_model, seed_clip(F.col("calibrated"), F.col("seed_low"), F.col("seed_high"))).otherwise(0.5)
-    return scored.select("ID", pred.alias("Pred"))
+def score_pairs(features: DataFrame, models: DataFrame, knots: DataFrame, params: BlendParams = BlendParams()) -> DataFrame:
+    """Per requested id: blend, calibrate, clip by seed gap.
+
+    A league without a model has no calibration either, so its ids keep 0.5.
+    """
+    scored = calibrate(blend_scores(features, models, params), knots)
+    return scored.select("ID", seed_clip(F.col("calibrated"), F.col("seed_low"), F.col("seed_high")).alias("Pred"))
 
 
-def model_fit_summary(training: DataFrame, blends: dict, params: BlendParams = BlendParams(), member: str = "trees"):
+def model_fit_summary(models: DataFrame, member: str = "trees") -> DataFrame:
     """Per league: model present, training rows and Brier on its own training rows."""
-    spark = training.sparkSession
-    rows = []
-    for lg, blend in blends.items():
-        own = Blend(lg, blend.features, blend.trees if member == "trees" else None,
-                    blend.logistic if member == "logistic" else None)
-        data = training.where((F.col("league") == lg) & F.col("target_low_wins").isNotNull())
-        brier = None
-        if own.present:
-            weight = BlendParams(tree_weight=1.0 if member == "trees" else 0.0)
-            scored = blend_scores(data, own, weight)
-            brier = scored.agg(F.avg(F.pow(F.col("raw_pred") - F.col("target_low_wins"), 2))).first()[0]
-        rows.append((lg, own.present, blend.n_train, brier))
-    return spark.createDataFrame(rows, "league string, model_present boolean, n_train bigint, train_brier double")
-
-
-def feature_importance(blends: dict) -> DataFrame:
+    return models.select("league", F.col(member).isNotNull().alias("model_present"), "n_train",
+                         F.col(f"{member}_brier").alias("train_brier"))
+
+
+def feature_importance(models: DataFrame, features=FEATURE_NAMES) -> DataFrame:
     """Normalised tree importances per league, six decimals, rank 1 = largest (ties by name)."""
-    from pyspark.sql import SparkSession, Window
-    spark = SparkSession.getActiveSession()
-    rows = []
-    for lg, blend in blends.items():
-        if blend.trees is None:
-            continue
-        imp = blend.trees.importances
-        total = float(imp.sum()) or 1.0
-        rows += [(lg, name, round(float(v) / total, 6)) for name, v in zip(blend.features, imp)]
-    df = spark.createDataFrame(rows, "league string, feature string, importance double")
+    total = F.aggregate("importances", F.lit(0.0), lambda x, y: x + y)
+    gains = models.select("league", F.when(total > 0, total).otherwise(1.0).alias("total"),
+                          F.posexplode("importances").alias("place", "gain"))
+    named = gains.select("league", F.get(F.array(*map(F.lit, features)), F.col("place")).alias("feature"),
+                         F.round(F.col("gain") / F.col("total"), 6).alias("importance"))
     w = Window.partitionBy("league").orderBy(F.col("importance").desc(), F.col("feature"))
-    return df.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return named.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -12,13 +12,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipoff.operators import boosting
+from tipoff.operators import boosting, logistic
 from tipoff.operators.features import FEATURE_NAMES
-from tipoff.operators.models import FOLD_SEASONS, BlendParams, TreeParams, assemble
+from tipoff.operators.models import FOLD_SEASONS, BlendParams, TreeParams, input_list
 
 #: Tree settings that the grid search tries, in order; the first named varies slowest.
 GRID_TREES = (300, 500, 700)
@@ -39,34 +38,6 @@ class Trial:
     tree_counts: tuple = ()
 
 
-def logistic_scores(inputs: np.ndarray, labels: np.ndarray, asked: np.ndarray, inverse_strength: float) -> np.ndarray:
-    """Win chances of ``asked`` rows by L2 logistic regression on standardised inputs, fitted by Newton's method."""
-    centre, spread = inputs.mean(axis=0), inputs.std(axis=0, ddof=1)
-    used = spread > 0
-    rows, new = (np.column_stack([(x[:, used] - centre[used]) / spread[used], np.ones(len(x))]) for x in (inputs, asked))
-    pull = np.full(rows.shape[1], 1 / inverse_strength)
-    pull[-1] = 0
-    share = labels.mean()
-    weights = np.zeros(rows.shape[1])
-    weights[-1] = np.log(share / (1 - share))
-
-    def loss(w):
-        margin = rows @ w
-        return (np.logaddexp(0, margin) - labels * margin).sum() + (pull * w * w).sum() / 2
-
-    for _ in range(100):
-        chance = 1 / (1 + np.exp(-rows @ weights))
-        slope = rows.T @ (chance - labels) + pull * weights
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.diag(pull)
-        step, size = np.linalg.solve(curve, slope), 1.0
-        while size > 1e-6 and loss(weights - size * step) > loss(weights):
-            size /= 2
-        weights -= size * step
-        if np.abs(size * step).max() < 1e-10:
-            break
-    return 1 / (1 + np.exp(-new @ weights))
-
-
 def fold_scores(training: DataFrame, trials: list[Trial], folds=FOLD_SEASONS, min_rows: int = 50,
                 asked: DataFrame | None = None) -> DataFrame:
     """Raw blended predictions of every fold season under every trial (``trial`` is its place in the list).
@@ -90,15 +61,15 @@ def fold_scores(training: DataFrame, trials: list[Trial], folds=FOLD_SEASONS, mi
         counts = trial.tree_counts or (trees.trees_for(league),)
         model = boosting.grow(inputs, labels, max(counts), trees.max_depth, trees.step_size, trees.subsample,
                               trees.column_sample, trees.min_child, trees.seed)
-        steady = logistic_scores(inputs, labels, new, trial.params.inverse_strength)
+        steady = logistic.fit(inputs, labels, trial.params.inverse_strength).probability(new)
         return pd.concat([pd.DataFrame({
             "league": league, "fold_season": season, "trial": number, "n_trees": count, "team_low": asked["team_low"],
             "team_high": asked["team_high"], "target_low_wins": asked["target_low_wins"],
             "raw_pred": weight * model.probability(new, count) + (1 - weight) * steady}) for count in counts])
 
     def inputs_of(pairs: DataFrame) -> DataFrame:
-        return assemble(pairs.where(F.col("league").isNotNull())).select(
-            "league", "season", "team_low", "team_high", "target_low_wins", vector_to_array("features").alias("inputs"))
+        return pairs.where(F.col("league").isNotNull()).select(
+            "league", "season", "team_low", "team_high", "target_low_wins", input_list().alias("inputs"))
 
     known = inputs_of(training.where(F.col("target_low_wins").isNotNull()))
     wanted = known if asked is None else inputs_of(asked.withColumn("target_low_wins", F.lit(None).cast("bigint")))

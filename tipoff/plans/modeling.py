@@ -134,30 +134,25 @@ class Stages:
             features.pair_features(labels, self.team, self.seed_nums, None)))
 
     @cached_property
-    def blends(self) -> dict:
-        return self.reuse("blends", lambda: models.fit_per_league(self.training, self.params))
+    def models(self) -> DataFrame:
+        return self.reuse("models", lambda: cut_lineage(models.fit_models(self.training, self.params)))
 
     @cached_property
-    def holdout_blends(self) -> dict:
-        """Per league with holdout rows: the blend fitted on the train split only."""
-        tr = self.training
-        leagues = sorted(r[0] for r in tr.where(F.col("split") == "holdout").select("league").distinct().collect())
-        fits = models.run_side_by_side(self.spark, [
-            lambda lg=lg: self.reuse(f"holdout_blend:{lg}", lambda: models.fit_blend(
-                tr.where((F.col("league") == lg) & (F.col("split") == "train")), lg, self.params))
-            for lg in leagues])
-        return dict(zip(leagues, fits))
+    def holdout_models(self) -> DataFrame:
+        """Models of the leagues with holdout rows, fitted on the train split only."""
+        held = self.training.where(F.col("split") == "holdout").select("league").distinct()
+        known = self.training.where(F.col("split") == "train").join(held, "league", "left_semi")
+        return self.reuse("holdout_models", lambda: cut_lineage(models.fit_models(known, self.params)))
 
     def prefit(self, holdout: bool = False) -> "Stages":
         """Fits the final, walk-forward and (optionally) holdout models side by side.
 
-        Each boosted fit mostly waits on job scheduling, so the three groups
-        share the cluster instead of running one after another.
+        Each is one job with a task per fit, so together they fill the cluster better.
         """
         self.training
-        tasks = [lambda: self.blends, lambda: self.walk_forward]
+        tasks = [lambda: self.models, lambda: self.walk_forward]
         if holdout:
-            tasks.append(lambda: self.holdout_blends)
+            tasks.append(lambda: self.holdout_models)
         with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
             list(pool.map(lambda f: f(), tasks))
         return self
@@ -172,7 +167,7 @@ class Stages:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return models.score_pairs(self.pair_features, self.blends, self.knots, self.params)
+        return models.score_pairs(self.pair_features, self.models, self.knots, self.params)
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -197,18 +192,16 @@ def feature_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    st = Stages(spark, folder)
-    return models.model_fit_summary(st.training, st.blends, st.params, "trees")
+    return models.model_fit_summary(Stages(spark, folder).models, "trees")
 
 
 def logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    st = Stages(spark, folder)
-    return models.model_fit_summary(st.training, st.blends, st.params, "logistic")
+    return models.model_fit_summary(Stages(spark, folder).models, "logistic")
 
 
 def ensemble_blend(spark: SparkSession, folder: str) -> DataFrame:
     st = Stages(spark, folder)
-    scored = models.score_by_league(st.pair_features, st.blends, st.params, out="blended")
+    scored = models.blend_scores(st.pair_features, st.models, st.params, out="blended")
     return scored.select("league", "season", "team_low", "team_high", "blended")
 
 
@@ -244,7 +237,7 @@ def complete_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    return models.feature_importance(Stages(spark, folder).blends)
+    return models.feature_importance(Stages(spark, folder).models)
 
 
 def cv_brier_of(walk: DataFrame) -> DataFrame:
@@ -280,9 +273,11 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per league: row counts, model type, calibration flag, CV and holdout Brier."""
-    st = Stages(spark, folder).prefit(holdout=True)
-    tr = st.training
-    complete = F.lit(True)
+    return model_summary_of(Stages(spark, folder).prefit(holdout=True))
+
+
+def model_summary_of(st: Stages) -> DataFrame:
+    tr, complete = st.training, F.lit(True)
     for n in models.FEATURE_NAMES:
         complete = complete & F.col(n).isNotNull()
     counts = tr.groupBy("league").agg(
@@ -292,11 +287,8 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     scored_n = st.parsed.groupBy("league").agg(F.count(F.lit(1)).alias("n_scored"))
     cv = cv_brier_of(st.walk_forward).where(F.col("fold_season").isNull()).select("league", F.col("brier").alias("cv_brier"))
     calibrated = st.knots.select("league").distinct().withColumn("calibrated", F.lit(True))
-    types = spark.createDataFrame(
-        [(lg, ("blend" if b.trees is not None and b.logistic is not None else
-               "trees" if b.trees is not None else "logistic" if b.logistic is not None else "none"))
-         for lg, b in st.blends.items()], "league string, model_type string")
-    hold = _holdout_brier(st)
+    types = st.models.select("league", F.when(F.col("trees").isNotNull(), "blend").otherwise("none").alias("model_type"))
+    hold = holdout_forecasts(st).groupBy("league").agg(F.avg(F.pow(F.col("p") - F.col("target_low_wins"), 2)).alias("holdout_brier"))
     return (counts.join(scored_n, "league", "left").join(types, "league", "left").join(calibrated, "league", "left")
             .join(cv, "league", "left").join(hold, "league", "left")
             .select("league", "n_train", "n_holdout", F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
@@ -304,25 +296,12 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("calibrated", F.lit(False)).alias("calibrated"), "cv_brier", "holdout_brier"))
 
 
-def _holdout_brier(st: Stages) -> DataFrame:
-    """Brier of calibrated, clipped predictions of a model trained without the holdout season."""
+def holdout_forecasts(st: Stages) -> DataFrame:
+    """Holdout pairs with ``p``, calibrated and clipped, from models and folds before the holdout season."""
     hold = st.training.where(F.col("split") == "holdout")
-    blends = st.holdout_blends
-    parts = []
-    for lg, blend in blends.items():
-        earlier = st.walk_forward.where((F.col("league") == lg) & (F.col("fold_season") < st.holdout))
-        knots = models.isotonic_knots(earlier)
-        rows = hold.where(F.col("league") == lg).withColumn("ID", F.lit(None).cast("string"))
-        scored = models.score_by_league(rows, {lg: blend}, st.params)
-        scored = models.calibrate(scored, knots)
-        p = models.seed_clip(F.col("calibrated"), F.col("seed_low"), F.col("seed_high"))
-        parts.append(scored.groupBy("league").agg(F.avg(F.pow(p - F.col("target_low_wins"), 2)).alias("holdout_brier")))
-    if not parts:
-        return st.spark.createDataFrame([], "league string, holdout_brier double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    knots = models.isotonic_knots(st.walk_forward.where(F.col("fold_season") < st.holdout))
+    scored = models.calibrate(models.blend_scores(hold, st.holdout_models, st.params), knots)
+    return scored.withColumn("p", models.seed_clip(F.col("calibrated"), F.col("seed_low"), F.col("seed_high")))
 
 
 def prediction_id_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,14 +322,23 @@ def run_health(spark: SparkSession, folder: str, run_id: str | None = None) -> D
 
 
 def head_to_head(spark: SparkSession, folder: str, asked: DataFrame) -> DataFrame:
-    """Side-by-side comparison of asked (league, season, team_a, team_b) rows; chances from the model."""
+    """Side-by-side comparison of asked (league, season, team_a, team_b) rows, with both win chances.
+
+    A season that the final model has learned from is forecast by a model of earlier seasons
+    only, so a chance never repeats a known result; it is 0.5 where too few seasons came before.
+    """
     from tipoff.operators.brackets import directed_probability
     from tipoff.operators.matchups import head_to_head as compare
     st = Stages(spark, folder)
     low, high = F.least("team_a", "team_b"), F.greatest("team_a", "team_b")
     pairs = asked.where(F.col("team_a") != F.col("team_b")).select(
         F.concat_ws("_", "season", low, high).alias("ID"), "league", "season", low.alias("team_low"), high.alias("team_high")).distinct()
-    scored = models.score_pairs(st.features_of(pairs), st.blends, st.knots, st.params)
+    learned = sorted(r[0] for r in st.training.select("season").distinct().collect())
+    inputs, known = st.features_of(pairs), F.col("season").isin(learned)
+    past = trials.walk_forward(st.training, st.params, tuple(learned), asked=inputs.where(known)).select(
+        F.concat_ws("_", "fold_season", "team_low", "team_high").alias("ID"), F.col("raw_pred").alias("Pred"))
+    chances = past.unionByName(models.score_pairs(inputs.where(~known), st.models, st.knots, st.params))
+    scored = pairs.select("ID").join(chances, "ID", "left").fillna(0.5, subset=["Pred"])
     probs = directed_probability(conform.parse_pair_ids(scored, st.tables["teams"]),
                                  asked.select("season", "team_a", "team_b").distinct())
     return compare(asked, st.team, st.seed_nums, probs)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import checks, features
+from tipoff.plans import reports
 from tipoff.plans.analysis import snapshot_tables
 from tipoff.plans.feed import ingest_feed
-from tipoff.plans.layers import write_silver
+from tipoff.plans.layers import silver_table, write_silver
 from tipoff.plans.layout import layer_path, new_run_id, output_root, write_counted
 from tipoff.plans.modeling import Stages
 from tipoff.sources import feed
@@ -50,6 +51,7 @@ def _publish(st: Stages, run_dir: str, counts: dict) -> DataFrame:
     preds.write.options(**CSV_OPTIONS).csv(layer_path(run_dir, "report", "predictions_csv"))
     features.feature_completeness(st.pair_features).coalesce(1).write.mode("overwrite") \
         .json(layer_path(run_dir, "report", "feature_completeness"))
+    reports.write_model_reports(st, run_dir)
     return preds
 
 
@@ -88,7 +90,9 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
             tables = _daily_window(spark, tables, day, target_season, layer_path(run_dir, "bronze", "daily"))
     ingest_feed(spark, bronze if mode != "daily" else tables.folder, layer_path(run_dir, "bronze", "feed"))
     counts.update(write_silver(tables, run_dir))
-    st = Stages(spark, tables=tables, target_season=target_season, run_dir=run_dir).prefit()
+    if "team_id_map" in counts:
+        silver_table(spark, run_dir, "team_id_map").write.options(**CSV_OPTIONS).csv(layer_path(run_dir, "report", "team_id_map_csv"))
+    st = Stages(spark, tables=tables, target_season=target_season, run_dir=run_dir).prefit(holdout=True)
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, mode, None, "finished", started, counts, run_dir)
     return run_id, preds
@@ -150,7 +154,7 @@ def model_only(spark: SparkSession, root: str | None = None, target_season: int
     started = dt.datetime.now(dt.timezone.utc)
     counts: dict = {}
     tables = TableSet(spark, layer_path(source["run_dir"], "bronze", ""))
-    st = Stages(spark, tables=tables, target_season=target_season, run_dir=source["run_dir"]).prefit()
+    st = Stages(spark, tables=tables, target_season=target_season, run_dir=source["run_dir"]).prefit(holdout=True)
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, "model", source["run_id"], "finished", started, counts, run_dir)
     return run_id, preds
@@ -175,3 +179,9 @@ def predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
     root = output_root(spark)
     run_id, preds = run(spark, folder, root)
     return read_predictions_csv(spark, f"{root}/{run_id}").join(preds.withColumnRenamed("Pred", "run_pred"), "ID", "full")
+
+
+def run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Make a full run and read its id-map, split and model reports back from their files."""
+    root = output_root(spark)
+    return reports.read_reports(spark, f"{root}/{run(spark, folder, root)[0]}")
