@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.llm.bpe import TreeCodec, load_codec
+
 #: Tokens in a window, and of repeated history in it.
 BUDGET = 2048
 HISTORY = 512
@@ -26,7 +28,6 @@ TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROL = r"(?=\||/?s>|</?SYS>>|/?INST\])"
 PLAIN = re.compile(r"([<\[])(\\*)" + CONTROL)
 ESCAPED = re.compile(r"([<\[])\\(\\*)" + CONTROL)
-TOKEN = re.compile(r"\w+|[^\w\s]")
 READ_TURN = re.compile(re.escape(TURN) + "(.*?)" + re.escape(BODY) + "(.*?)" + re.escape(END), re.DOTALL)
 WINDOW = "conv_id long, window long, text string, fresh array<boolean>, loss array<struct<first:long,last:long>>"
 SUMMARY = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -45,8 +46,8 @@ def unescape(text: str) -> str:
 class WindowWriter:
     """Lays out the turns of one conversation; holds no more than the open window."""
 
-    def __init__(self, conv_id: int | None, budget: int, history: int):
-        self.conv_id, self._budget, self._history = conv_id, budget, history
+    def __init__(self, conv_id: int | None, budget: int, history: int, codec: TreeCodec):
+        self.conv_id, self._budget, self._history, self._encode = conv_id, budget, history, codec.encode
         self._system: tuple | None = None
         self._turns: list[tuple] = []  # (role, text, tokens, fresh)
         self._sums = [0]
@@ -54,7 +55,8 @@ class WindowWriter:
 
     def add(self, role: str, text: str) -> Iterator[tuple]:
         """Take the next turn; gives the window that it closes, if any."""
-        turn = (role, text, len(TOKEN.findall(text)) + 3, True)
+        # The three marks of a turn are one token each.
+        turn = (role, text, len(self._encode(escape(role))) + len(self._encode(escape(text))) + 3, True)
         if self._sums[-1] + turn[2] > self._budget and any(t[3] for t in self._turns):
             yield self.close()
             self._open(turn[2])
@@ -90,23 +92,24 @@ class WindowWriter:
             self._append((role, text, tokens, False))
 
 
-def format_chats(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
-    """Training windows of every conversation.
+def format_chats(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY,
+                 tokenizer_dir: str | None = None) -> DataFrame:
+    """Training windows of every conversation, measured in byte-level BPE tokens (ranks as in ``bpe.load_codec``).
 
     Returns one row per window: ``conv_id``, ``window`` (from 0), ``text``, ``fresh`` (for
     each turn in it, whether it appears for the first time) and ``loss`` (character spans
     to learn).  Turns go by ``turn``, then role and text; repeated rows stay.  Null turns
     come first, null roles and texts count as empty, and rows with a null ``conv_id`` form
-    one conversation.  A turn that is longer than the budget gets a window of its own with
-    the system turn.  A conversation is read as a sorted stream, so its length is no limit.
+    one conversation.  A turn that does not fit beside the system turn gets a
+    window of its own with it.  A conversation is read as a sorted stream, so its length is no limit.
     """
     def windows(batches):
-        writer, rows = None, []
+        writer, rows, codec = None, [], load_codec(tokenizer_dir)
         for batch in batches:
             for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if writer is None or writer.conv_id != conv_id:
                     rows += [writer.close()] if writer else []
-                    writer = WindowWriter(conv_id, budget, history)
+                    writer = WindowWriter(conv_id, budget, history, codec)
                 rows += writer.add(role, text)
             if rows:
                 yield as_batch(rows)

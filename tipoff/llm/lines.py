@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.similar import text_classes
-from tipoff.llm.texts import read_table, small_batches, text_key, texts_of
+from tipoff.llm.texts import free_name, read_table, small_batches, text_key, texts_of
 from tipoff.session import cut_lineage
 
 #: Unlike documents that make a template recurring.
@@ -103,14 +103,14 @@ def drop_recurring_lines(documents: DataFrame, least: int = DOCUMENTS) -> DataFr
     does every row.
     """
     names = documents.columns
-    marked = documents.withColumn("_text_id", text_key(F.col("text")))
-    found = recurring_lines(documents, least).select(F.col("text_id").alias("_text_id"), F.col("lines").alias("_lines"))
-    joined = marked.join(found, "_text_id", "left").select(*[F.col(f"`{name}`") for name in names], "_lines")
+    key, dropped = free_name(documents, "text_id"), free_name(documents, "lines")
+    found = recurring_lines(documents, least).select(F.col("text_id").alias(key), F.col("lines").alias(dropped))
+    joined = documents.withColumn(key, text_key(F.col("text"))).join(found, key, "left").drop(key)
 
     def strip(batches):
         for batch in small_batches(batches):
             texts = [without(text, set(lines)) if lines else text
-                     for text, lines in zip(batch.column("text").to_pylist(), batch.column("_lines").to_pylist())]
+                     for text, lines in zip(batch.column("text").to_pylist(), batch.column(dropped).to_pylist())]
             at = names.index("text")
             yield batch.set_column(at, "text", pa.array(texts, pa.string())).select(names)
 

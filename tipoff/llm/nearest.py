@@ -34,16 +34,29 @@ def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
             .select(F.col("vec_id").cast("long"), F.transform(wide, lambda x: F.floor(x * scale)).alias("vector")))
 
 
+def once_each(table: pa.Table, name: str) -> pa.Table:
+    """One row per id, by ascending id; of differing vectors the least one."""
+    ids = table.column(name).to_numpy()
+    if len(np.unique(ids)) == len(ids):
+        return table.take(np.argsort(ids))
+    vectors = table.column(name.replace("_id", "_vector")).to_pylist()
+    order = sorted(range(len(ids)), key=lambda row: (ids[row], vectors[row]))
+    return table.take([row for at, row in enumerate(order) if not at or ids[row] != ids[order[at - 1]]])
+
+
 def stacked(table: pa.Table, column: str) -> np.ndarray:
     lists = table.column(column).combine_chunks()
+    if len(set(lists.value_lengths().to_pylist())) > 1:
+        raise ValueError("vectors of unequal length have no inner product")
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).astype(np.float64)
 
 
 def best_of_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """The k best candidates of each query, all ties with the last one resolved by the smaller id."""
+    # An id is always dealt to one block, so its repetitions meet here.
+    queries, candidates = once_each(queries, "query_id"), once_each(candidates, "offered_id")
     own, ids = queries.column("query_id").to_numpy(), candidates.column("offered_id").to_numpy()
-    order = np.argsort(ids, kind="stable")
-    ids, right = ids[order], stacked(candidates, "offered_vector")[order].T.copy()
+    right = stacked(candidates, "offered_vector").T.copy()
     rows = []
     for start in range(0, len(own), 256):
         asking = own[start:start + 256]
@@ -66,8 +79,8 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = K) -> DataFrame:
 
     Both sides have ``vec_id`` and an integer array ``vector``; products stay exact while
     they are below 2**53.  A query never meets its own id.  Ties go to the smaller id.
-    Fewer than k candidates are all returned; an empty side gives no rows.  All vectors
-    must have one length.
+    Fewer than k candidates are all returned; an empty side gives no rows.  Rows that
+    repeat an id count once, with the least of their vectors.  Vectors of unequal length are an error.
     """
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
     candidate_blocks = -(-candidates.count() // CANDIDATE_BLOCK) or 1

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.fingerprints import mixed, run_hashes
-from tipoff.llm.texts import read_table, small_batches, text_key, texts_of
+from tipoff.llm.texts import free_name, read_table, small_batches, text_key, texts_of
 from tipoff.session import cut_lineage
 
 LEAST = 200
@@ -273,10 +273,11 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(data[first:last] for first, last in zip(edges[::2], edges[1::2]))
 
 
-def with_spans(documents: DataFrame, least: int) -> DataFrame:
-    found = repeated_spans(documents, least).select(F.col("text_id").alias("_text_id"), F.col("spans").alias("_spans"))
-    marked = documents.withColumn("_text_id", text_key(F.col("text")))
-    return marked.join(found, "_text_id", "left").drop("_text_id")
+def with_spans(documents: DataFrame, least: int, name: str) -> DataFrame:
+    """The documents with their repeated spans in a column of this name."""
+    key = free_name(documents, "text_id")
+    found = repeated_spans(documents, least).select(F.col("text_id").alias(key), F.col("spans").alias(name))
+    return documents.withColumn(key, text_key(F.col("text"))).join(found, key, "left").drop(key)
 
 
 def drop_repeats(documents: DataFrame, least: int = LEAST) -> DataFrame:
@@ -284,15 +285,15 @@ def drop_repeats(documents: DataFrame, least: int = LEAST) -> DataFrame:
 
     Characters that a span cuts through go with it.  Null and empty texts stay as they are.
     """
-    at = documents.columns.index("text")
+    at, own = documents.columns.index("text"), free_name(documents, "spans")
 
     def strip(batches):
         for batch in small_batches(batches):
             texts = [without(text.encode(), merged(spans)).decode(errors="ignore") if spans else text
-                     for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist())]
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
+                     for text, spans in zip(batch.column("text").to_pylist(), batch.column(own).to_pylist())]
+            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns([own])
 
-    return with_spans(documents, least).mapInArrow(strip, documents.schema)
+    return with_spans(documents, least, own).mapInArrow(strip, documents.schema)
 
 
 def remove_repeats(documents: DataFrame, least: int = LEAST) -> DataFrame:
@@ -305,7 +306,7 @@ def remove_repeats(documents: DataFrame, least: int = LEAST) -> DataFrame:
     def strip(batches):
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), texts_of(batch), batch.column("_spans").to_pylist()):
+            for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), texts_of(batch), batch.column("spans").to_pylist()):
                 data, spans = text.encode(), merged(spans)
                 kept = without(data, spans)
                 rows.append((doc_id, len(data), len(data) - len(kept), len(spans), kept))
@@ -313,7 +314,7 @@ def remove_repeats(documents: DataFrame, least: int = LEAST) -> DataFrame:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return with_spans(rows, least).mapInArrow(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_spans(rows, least, "spans").mapInArrow(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm.texts import read_table, small_batches, text_key, texts_of
+from tipoff.llm.texts import free_name, read_table, small_batches, text_key, texts_of
 from tipoff.session import cut_lineage
 
 WORDS = 5
@@ -282,10 +282,11 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each similarity class, the one with the smallest id, with all its columns."""
     first = similar_documents(documents).groupBy("component").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
-    first = first.select(F.col("first.doc_id").alias("_first_id"), F.col("first.text_id").alias("_text_id"))
-    kept = documents.withColumn("_own_id", text_key(F.col("text"))).join(
-        first, (F.col("_own_id") == F.col("_text_id")) & F.col("doc_id").eqNullSafe(F.col("_first_id")))
-    return kept.dropDuplicates(["_own_id", "doc_id"]).select(documents.columns)
+    own, chosen_id, chosen_text = (free_name(documents, name) for name in ("own_text", "chosen_id", "chosen_text"))
+    first = first.select(F.col("first.doc_id").alias(chosen_id), F.col("first.text_id").alias(chosen_text))
+    kept = documents.withColumn(own, text_key(F.col("text"))).join(
+        first, (F.col(own) == F.col(chosen_text)) & F.col("doc_id").eqNullSafe(F.col(chosen_id)))
+    return kept.dropDuplicates([own, "doc_id"]).drop(own, chosen_id, chosen_text)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,14 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """A column name that the table does not have yet (letter case makes no difference)."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text",
                   limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices whose texts hold about ``limit`` bytes, or one row.
