@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
 from tipoff.operators import logistic, models, trials
@@ -91,6 +92,24 @@ def test_isotonic_skips_small_leagues(spark):
     assert models.isotonic_knots(preds).count() == 0
 
 
+def test_isotonic_equals_the_library_fit_in_as_many_jobs_for_any_number_of_leagues(spark):
+    rng, tracker = np.random.default_rng(5), spark.sparkContext.statusTracker()
+    scores = rng.uniform(0, 1, 400).round(2)
+    rows = [(f"M{i % 5}", float(x), int(rng.random() < x)) for i, x in enumerate(scores)]
+    preds = spark.createDataFrame(rows, "league string, raw_pred double, target_low_wins bigint").cache()
+    preds.count()
+    jobs, found = [], []
+    for group, some in (("one league", preds.where("league = 'M0'")), ("all leagues", preds)):
+        spark.sparkContext.setJobGroup(group, group)
+        found = models.isotonic_knots(some).collect()
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    data = preds.where("league = 'M3'").select(F.col("raw_pred").alias("features"), F.col("target_low_wins").cast("double").alias("label"))
+    expected = {r.features: min(max(r.prediction, 0.01), 0.99) for r in IsotonicRegression().fit(data).transform(data).collect()}
+    assert {r.knot_x: r.knot_y for r in found if r.league == "M3"} == pytest.approx(expected)
+
+
 def test_walk_forward_never_sees_its_own_season(spark):
     df = _training(spark, n=480)
     params = models.BlendParams(trees=models.TreeParams(trees_men=3, trees_women=3))
