@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duckdb_rows import assert_same_rows, duck
 from tipoff.sources.tables import read_table
-from tipoff.streaming.line_moves import LINE_MOVES_SQL, read_moves, watch_lines
+from tipoff.streaming.line_moves import LINE_MOVES_SQL, log_changes, read_moves, watch_lines
 
 
 @pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
@@ -51,3 +51,14 @@ def test_late_quote_changes_removes_and_adds_moves(spark, tmp_path):
     assert land(3, ("a", -5.0, 140.0)) == [(3, "a", -3.0, -5.0, -2.0)]
     assert land(4, ("a", None, 140.0), (None, 1.0, None)) == [(3, "a", -3.0, -5.0, -2.0), (4, "a", -5.0, None, None),
                                                               (5, "a", None, -5.0, None)]
+
+
+def test_changes_of_a_log_in_any_order(spark):
+    """Made-up quotes: two fetches of one time that differ count once, null is a value of its own."""
+    quotes = [("b", 5, 2026, 1.0, None), ("a", 3, 2026, 2.0, 9.0), ("a", 1, 2026, 1.0, 9.0), ("a", 3, 2026, 4.0, 9.0),
+              (None, 2, 2026, 1.0, 1.0), ("b", 6, 2026, None, None), ("b", 7, 2026, None, None)]
+    logs = spark.createDataFrame([(1, quotes), (2, quotes[:1])], "game_id long, log array<struct<provider:string,at:long,season:long,"
+                                                                 "spread:double,over_under:double>>")
+    one, two = log_changes(logs).orderBy("game_id").collect()
+    assert (one.log_length, one.provider, one.at, one.previous_spread, one.spread) == (7, ["a", "b"], [3, 6], [1.0, 1.0], [2.0, None])
+    assert (two.log_length, two.provider) == (1, [])

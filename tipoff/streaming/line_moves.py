@@ -2,70 +2,61 @@
 
 Landed payloads are read as a stream.  For each game the stream keeps a log of every provider's
 quotes, ordered by the time they were fetched.  A payload that lands late is inserted at its
-place, so the changes before and after it are worked out anew.  Every time a log grows, all of
-its changes are written as one row together with the log's length; the row of the longest log
+place, so the changes before and after it are worked out anew.  Every time payloads of a game arrive, all of
+its log's changes are written as one row together with the log's length; the row of the longest log
 counts.  A log only grows, so neither the order of arrival, nor a replay, nor a restart with or
 without the old checkpoint changes the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-#: The log of one game: equally long lists, ordered by provider and time of the fetch in microseconds.
-LOG = {"provider": "string", "fetched": "long", "season": "long", "spread": "double", "over_under": "double"}
 #: Quotes that differ from the provider's one before, with both quotes' numbers.
 CHANGES = {"provider": "string", "at": "long", "season": "long", "previous_spread": "double", "spread": "double",
            "previous_over_under": "double", "over_under": "double"}
-LOG_SCHEMA, CHANGE_SCHEMA = (", ".join(f"{name} array<{kind}>" for name, kind in lists.items()) for lists in (LOG, CHANGES))
+CHANGE_SCHEMA = ", ".join(f"{name} array<{kind}>" for name, kind in CHANGES.items())
 REVISION_SCHEMA = f"game_id long, log_length long, {CHANGE_SCHEMA}"
 MOVES_SCHEMA = ("game_id long, season long, provider string, fetched_at timestamp, previous_spread double, spread double, "
                 "spread_move double, previous_over_under double, over_under double")
 
 
 def payload_quotes(payloads: DataFrame) -> DataFrame:
-    """One row per payload with lists of its quotes' numbers: one quote per provider, its last there."""
+    """One row per payload and provider: the game and the provider's last quote there."""
     def is_last(one, place):
         later = F.slice("lines", place + 2, F.size("lines"))
         return ~F.exists(later, lambda other: other["provider"].eqNullSafe(one["provider"]))
 
-    kept = payloads.withColumn("quote", F.filter("lines", is_last)).filter(F.size("quote") > 0)
-    return kept.select(F.col("gameId").cast("long").alias("game_id"), F.unix_micros("fetched_at").alias("fetched"),
-                       F.col("season").cast("long"), F.col("quote.provider").alias("provider"),
-                       F.col("quote.spread").cast("array<double>").alias("spread"),
-                       F.col("quote.overUnder").cast("array<double>").alias("over_under"))
-
-
-def plain(value):
-    """A value of Python's own, null for any form of a missing one."""
-    return None if pd.isna(value) else getattr(value, "item", lambda: value)()
-
-
-def log_quotes(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Insert arrived quotes into a game's log; if it has grown, give all of its changes."""
-    log = {(provider, fetched): quote for provider, fetched, *quote in zip(*state.get)} if state.exists else {}
-    before = len(log)
-    for part in arrived:
-        for fetched, season, *quotes in zip(*(part[name] for name in ("fetched", "season", "provider", "spread", "over_under"))):
-            for provider, spread, over_under in zip(*quotes):
-                log.setdefault((plain(provider), int(fetched)), [plain(season), plain(spread), plain(over_under)])
-    if len(log) == before:
-        return
-    places = sorted(log, key=lambda place: (place[0] is not None, place[0] or "", place[1]))
-    state.update(tuple(map(list, zip(*((*place, *log[place]) for place in places)))))
-    changed = []
-    for place, following in zip(places, places[1:]):
-        (_, *old), (season, *new) = log[place], log[following]
-        if place[0] == following[0] and old != new:
-            changed.append((*following, season, old[0], new[0], old[1], new[1]))
-    lists = zip(*changed) if changed else [()] * len(CHANGES)
-    yield pd.DataFrame({"game_id": [key[0]], "log_length": [len(log)]} | {name: [list(v)] for name, v in zip(CHANGES, lists)})
+    def number(name):
+        return F.nanvl(F.col(f"quote.{name}").cast("double"), F.lit(None).cast("double"))
+
+    return payloads.withColumn("quote", F.explode(F.filter("lines", is_last))).select(
+        F.col("gameId").cast("long").alias("game_id"),
+        F.struct("quote.provider", F.unix_micros("fetched_at").alias("at"), F.col("season").cast("long").alias("season"),
+                 number("spread").alias("spread"), number("overUnder").alias("over_under")).alias("quote"))
+
+
+def log_changes(logs: DataFrame) -> DataFrame:
+    """All changes within each game's log, an unordered set of quotes, beside the log's length."""
+    def same(one, other, *names):
+        found = F.lit(True)
+        for name in names:
+            found = found & one[name].eqNullSafe(other[name])
+        return found
+
+    ordered = logs.select("game_id", F.size("log").cast("long").alias("log_length"), F.array_sort("log").alias("log"))
+    # Of payloads that differ though fetched at the same time, one counts.
+    single = ordered.withColumn("log", F.filter("log", lambda quote, place: (place == 0) | ~same(
+        quote, F.get("log", place - 1), "provider", "at")))
+    steps = F.zip_with(F.slice("log", 1, F.size("log") - 1), F.slice("log", 2, F.size("log")),
+                       lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    changed = single.withColumn("step", F.filter(steps, lambda step: same(step["old"], step["new"], "provider") & ~same(
+        step["old"], step["new"], "spread", "over_under")))
+    return changed.select("game_id", "log_length", *[
+        F.col(f"step.old.{name.removeprefix('previous_')}" if name.startswith("previous_") else f"step.new.{name}").alias(name)
+        for name in CHANGES])
 
 
 def read_moves(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -93,10 +84,10 @@ def watch_lines(spark: SparkSession, drops_dir: str, table_dir: str, checkpoint_
     reader = spark.readStream.schema(raw_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    revisions = payload_quotes(reader.parquet(drops_dir)).groupBy("game_id").applyInPandasWithState(
-        log_quotes, REVISION_SCHEMA, LOG_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    logs = payload_quotes(reader.parquet(drops_dir)).groupBy("game_id").agg(F.collect_set("quote").alias("log"))
     # A batch that is written twice, or anew under another checkpoint, only repeats rows that `read_moves` reduces.
-    query = (revisions.writeStream.outputMode("append").foreachBatch(lambda rows, _: rows.write.mode("append").parquet(table_dir))
+    query = (logs.writeStream.outputMode("update")
+             .foreachBatch(lambda grown, _: log_changes(grown).write.mode("append").parquet(table_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_moves(spark, table_dir)
