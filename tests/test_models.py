@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
-from tipoff.operators import logistic, models, trials
+from tipoff.operators import boosting, logistic, models, trials
 from tipoff.operators.features import FEATURE_NAMES
 from tipoff.plans import modeling
 
@@ -110,6 +110,25 @@ def test_isotonic_equals_the_library_fit_in_as_many_jobs_for_any_number_of_leagu
     assert {r.knot_x: r.knot_y for r in found if r.league == "M3"} == pytest.approx(expected)
 
 
+def test_first_split_is_the_best_of_all(spark):
+    """Against a plain search over every input and threshold, with empty bins and nodes that can't split."""
+    rng = np.random.default_rng(2)
+    inputs = np.column_stack([rng.integers(0, 6, 90), rng.normal(size=90).round(1), np.zeros(90)]).astype(float)
+    labels = (inputs[:, 0] + rng.normal(size=90) > 3).astype(float)
+    model = boosting.grow(inputs, labels, 1, 6, 0.1, 1.1, 1.0, 8, 0)
+    slope, curve = labels - labels.mean(), labels.mean() * (1 - labels.mean())
+
+    def gain(feature, threshold):
+        left = inputs[:, feature] <= threshold
+        if min(left.sum(), (~left).sum()) < 8:
+            return 0
+        return sum(slope[side].sum() ** 2 / (curve * side.sum() + 1) for side in (left, ~left)) - slope.sum() ** 2 / (curve * 90 + 1)
+
+    best = max(gain(f, t) for f in range(3) for t in np.unique(np.quantile(inputs[:, f], np.linspace(0, 1, 65)[1:-1])))
+    assert gain(model.features[0, 0], model.thresholds[0, 0]) == pytest.approx(best) and best > 0
+    assert model.probability(inputs).std() > 0
+
+
 def test_walk_forward_never_sees_its_own_season(spark):
     df = _training(spark, n=480)
     params = models.BlendParams(trees=models.TreeParams(trees_men=3, trees_women=3))
