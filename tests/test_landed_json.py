@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from tipoff.sources.feed import keep_last
 from tipoff.sources.landed_json import broken_lines, parsed_lines, payloads
 
 SCHEMA = "id bigint, name string, score double, seen timestamp, sides array<struct<team:string,points:bigint>>, stats struct<total:bigint>"
@@ -33,3 +34,14 @@ def test_sound_and_broken_lines(spark, tmp_path):
     assert payloads(lines).select("id").count() == 3
     bad = broken_lines(lines).collect()
     assert sorted(r.text for r in bad) == sorted(BROKEN) and all(r.file.endswith("today/one.json") for r in bad)
+
+
+def test_last_arrivals_are_sorted_in_shuffled_parts_only(spark, tmp_path):
+    """A task that reads a large file never holds its rows for a sort."""
+    spark.createDataFrame([(k % 7, k, f"note {k}") for k in range(50)], "game_id bigint, fetched_at bigint, notes string").write.parquet(
+        f"{tmp_path}/games")
+    last = keep_last(spark.read.parquet(f"{tmp_path}/games"), ["game_id"], ["fetched_at"])
+    assert {tuple(row) for row in last.collect()} == {(k % 7, k, f"note {k}") for k in range(43, 50)}
+    plan = last._jdf.queryExecution().sparkPlan().toString()
+    before_shuffle = last._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "SortAggregate" in plan and "Sort" not in before_shuffle and "Scan parquet" in before_shuffle
