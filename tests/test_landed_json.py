@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from tipoff.sources.feed import keep_last
+from tipoff.sources.feed import feed_lines, keep_last
 from tipoff.sources.landed_json import broken_lines, parsed_lines, payloads
 
 SCHEMA = "id bigint, name string, score double, seen timestamp, sides array<struct<team:string,points:bigint>>, stats struct<total:bigint>"
@@ -45,3 +45,11 @@ def test_last_arrivals_are_sorted_in_shuffled_parts_only(spark, tmp_path):
     plan = last._jdf.queryExecution().sparkPlan().toString()
     before_shuffle = last._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
     assert "SortAggregate" in plan and "Sort" not in before_shuffle and "Scan parquet" in before_shuffle
+
+
+def test_asked_columns_of_quotes_come_from_the_same_rows(spark, sf_tiny):
+    """Only they and what decides between arrivals are shuffled."""
+    raw, columns = spark.read.parquet(f"{sf_tiny}/feed_lines.parquet"), ("game_id", "home_moneyline")
+    few, whole = feed_lines(raw, columns), feed_lines(raw).select(*columns)
+    assert few.exceptAll(whole).isEmpty() and few.count() == whole.count() > 0
+    assert "away_team" not in few._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]

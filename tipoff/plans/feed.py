@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tipoff.operators import lines as line_ops
 from tipoff.operators import map_audit, reconcile, resolve
 from tipoff.plans.layout import layer_path, new_run_id, output_root
-from tipoff.session import cut_lineage
+from tipoff.session import cut_lineage, side_by_side
 from tipoff.sources import feed, landed_json
 from tipoff.sources.tables import read_optional, read_table, table_path
 
@@ -24,8 +24,8 @@ def feed_team_games(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_team_games(read_table(spark, folder, "feed_team_games"))
 
 
-def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.feed_lines(read_table(spark, folder, "feed_lines"))
+def feed_lines(spark: SparkSession, folder: str, columns=feed.LINE_COLUMNS) -> DataFrame:
+    return feed.feed_lines(read_table(spark, folder, "feed_lines"), columns)
 
 
 def feed_team_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,7 +82,7 @@ def model_against_market(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = f"{output_root(spark)}/{new_run_id('market')}"
     path = layer_path(run_dir, "gold", "model_against_market")
     forecasts.against_market(forecasts.forecast_games(pregame_features(spark, folder)), silver_conform(spark, folder),
-                             feed.conform_feed_games(spark, folder), feed.feed_lines(spark, folder)).write.parquet(path)
+                             feed.conform_feed_games(spark, folder), feed.feed_lines(spark, folder, ("game_id", "home_moneyline", "away_moneyline"))).write.parquet(path)
     games = spark.read.parquet(path)
     forecasts.market_report(games).write.json(layer_path(run_dir, "report", "market_brier"))
     return games
