@@ -40,13 +40,13 @@ def pair_trace(ids: DataFrame, parsed: DataFrame, teams: DataFrame, team: DataFr
     """Everything known about each traced pair id: names, both season rows, inputs, quotes, prediction.
 
     Quotes are gathered per (season, pair) with ``collect_list``; a pair
-    meets a handful of times a season, so each list is small.
+    meets a handful of times a season, so each list is small.  It is sorted.
     """
     names = teams.select(F.col("TeamID").alias("team_id"), F.col("TeamName").alias("name"))
     row_cols = [c for c in team.columns if c not in ("league", "season", "team_id")]
     rows = team.select("league", "season", "team_id", F.struct(*row_cols).alias("season_row"))
     q = quotes.where(F.col("team_low").isNotNull()).groupBy("season", "team_low", "team_high").agg(
-        F.collect_list(F.struct("game_id", "game_date", "provider", "spread", "over_under")).alias("quotes"))
+        F.sort_array(F.collect_list(F.struct("game_id", "game_date", "provider", "spread", "over_under"))).alias("quotes"))
     base = ids.select("ID").join(parsed, "ID", "left")
     out = (base.join(names.withColumnRenamed("team_id", "team_low").withColumnRenamed("name", "name_low"), "team_low", "left")
            .join(names.withColumnRenamed("team_id", "team_high").withColumnRenamed("name", "name_high"), "team_high", "left")
