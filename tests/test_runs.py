@@ -3,7 +3,7 @@
 import pytest
 
 from tipoff.operators import checks
-from tipoff.plans import layers, runs
+from tipoff.plans import feed, layers, runs
 from tipoff.sources.tables import TableSet
 
 
@@ -51,3 +51,17 @@ def test_reruns_start_from_the_run_that_has_tables(spark, sf_tiny, tmp_path):
     counts = log[first].counts
     assert counts["predictions"] == len(ids) and counts["game_fact"] == layers.silver_table(
         spark, f"{tmp_path}/{first}", "game_fact").count() > 0
+
+
+def test_runs_read_landed_feed_tables(spark, sf_tiny, tmp_path):
+    """Typed feed tables that are already written are conformed as they are, not made from the payloads again."""
+    typed, tables = f"{tmp_path}/typed", TableSet(spark, sf_tiny)
+    landed = feed.landed_tables(spark, feed.ingest_feed(spark, sf_tiny, typed), typed)
+    assert set(landed) == set(layers.FEED_TABLES)
+    again = layers.write_silver(tables, f"{tmp_path}/again")
+    assert layers.write_silver(tables, f"{tmp_path}/run", landed) == again
+    for name in ("feed_games", "feed_team_games", "feed_lines", "line_consensus"):
+        first, second = (layers.silver_table(spark, f"{tmp_path}/{run}", name) for run in ("run", "again"))
+        assert first.dtypes == second.dtypes and first.exceptAll(second).isEmpty()
+    few = {source: table.limit(3) for source, table in landed.items()}
+    assert layers.write_silver(tables, f"{tmp_path}/few", few)["feed_games"] == 3

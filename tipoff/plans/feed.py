@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def _ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_feed_games(spark: SparkSession, folder: str) -> DataFrame:
-    return resolve.conform_feed_games(feed_games(spark, folder), _ids(spark, folder))
+    games = feed.feed_games(read_table(spark, folder, "feed_games"), resolve.CONFORMED_GAME_INPUTS)
+    return resolve.conform_feed_games(games, _ids(spark, folder))
 
 
 def conform_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,22 +158,29 @@ def ingest_feed(spark: SparkSession, raw_folder: str, bronze_folder: str) -> Dat
     An absent or empty source is written as a typed empty table with status
     ``skipped``.  Row counts are read back from the written tables.
     """
-    report = []
-    for dataset, source, build, _ in FEED_DATASETS:
+    def landed(dataset: str, source: str, build, _):
         raw = read_optional(spark, raw_folder, source)
         target = f"{bronze_folder.rstrip('/')}/feed_{dataset}"
         if raw is None or raw.isEmpty():
             _empty(spark, dataset).write.mode("overwrite").parquet(target)
             reason = "source absent" if raw is None else "source empty"
-            report.append((dataset, "skipped", reason, 0))
-            continue
+            return dataset, "skipped", reason, 0
         build(raw).write.mode("overwrite").parquet(target)
-        report.append((dataset, "ok", None, spark.read.parquet(target).count()))
+        return dataset, "ok", None, spark.read.parquet(target).count()
+
+    report = side_by_side([partial(landed, *each) for each in FEED_DATASETS])
     status = spark.createDataFrame(report, "dataset string, status string, reason string, rows bigint")
     status.coalesce(1).write.mode("overwrite").json(f"{bronze_folder.rstrip('/')}/_feed_status")
     return status
 
 
+def landed_tables(spark: SparkSession, status: DataFrame, bronze_folder: str) -> dict[str, DataFrame]:
+    """The typed tables that ``ingest_feed`` wrote from sources with rows, by source."""
+    full = {row.dataset for row in status.where(F.col("status") == "ok").collect()}
+    return {source: spark.read.parquet(f"{bronze_folder.rstrip('/')}/feed_{dataset}")
+            for dataset, source, _, _ in FEED_DATASETS if dataset in full}
+
+
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Feed landing into a fresh run folder under the output root; returns the status report."""
     run_dir = f"{output_root(spark)}/{new_run_id('feed')}"

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import checks, features
+from tipoff.operators.conform import game_summary
 from tipoff.plans import reports
 from tipoff.plans.analysis import snapshot_tables
-from tipoff.plans.feed import ingest_feed
+from tipoff.plans.feed import ingest_feed, landed_tables
 from tipoff.plans.layers import silver_table, write_silver
 from tipoff.plans.layout import layer_path, new_run_id, output_root, write_counted
 from tipoff.plans.modeling import Stages
+from tipoff.session import side_by_side
 from tipoff.sources import feed
 from tipoff.sources.tables import RAW_TABLES, TableSet, read_optional
 
@@ -39,19 +41,27 @@ def _record(spark, root, run_id, mode, source, status, started, counts, run_dir)
 
 
 def _publish(st: Stages, run_dir: str, counts: dict) -> DataFrame:
-    """Writes gold tables and predictions; returns the written predictions."""
+    """Fits the models, writes gold tables, predictions and reports; returns the written predictions."""
     spark = st.spark
-    counts["team_season_features"] = write_counted(st.team, layer_path(run_dir, "gold", "team_season_features"))
-    from tipoff.operators.conform import game_summary
-    counts["game_features"] = write_counted(game_summary(st.facts), layer_path(run_dir, "gold", "game_features"))
-    counts["pairwise_features"] = write_counted(st.pair_features, layer_path(run_dir, "gold", "pairwise_features"))
-    preds_path = layer_path(run_dir, "gold", "predictions")
-    counts["predictions"] = write_counted(st.predictions, preds_path)
-    preds = spark.read.parquet(preds_path)
-    preds.write.options(**CSV_OPTIONS).csv(layer_path(run_dir, "report", "predictions_csv"))
-    features.feature_completeness(st.pair_features).coalesce(1).write.mode("overwrite") \
-        .json(layer_path(run_dir, "report", "feature_completeness"))
-    reports.write_model_reports(st, run_dir)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        path = layer_path(run_dir, "gold", name)
+        counts[name] = write_counted(df, path)
+        return spark.read.parquet(path)
+
+    # Training pairs need the team table, which everything below shares; it is built before the steps part.
+    _, pairs = st.training, st.pair_features
+    *_, st.pair_features = side_by_side([
+        lambda: st.prefit(holdout=True),
+        lambda: keep("team_season_features", st.team),
+        lambda: keep("game_features", game_summary(st.facts)),
+        lambda: keep("pairwise_features", pairs)])
+    preds = keep("predictions", st.predictions)
+    side_by_side([
+        lambda: preds.write.options(**CSV_OPTIONS).csv(layer_path(run_dir, "report", "predictions_csv")),
+        lambda: features.feature_completeness(st.pair_features).coalesce(1).write.mode("overwrite")
+        .json(layer_path(run_dir, "report", "feature_completeness")),
+        lambda: reports.write_model_reports(st, run_dir)])
     return preds
 
 
@@ -88,11 +98,12 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
                 sliced = feed.daily_slice(games_raw, lines_raw, day, target_season)
                 checks.daily_feed_check(sliced).write.json(layer_path(run_dir, "report", "daily_feed_check"))
             tables = _daily_window(spark, tables, day, target_season, layer_path(run_dir, "bronze", "daily"))
-    ingest_feed(spark, bronze if mode != "daily" else tables.folder, layer_path(run_dir, "bronze", "feed"))
-    counts.update(write_silver(tables, run_dir))
+    typed = layer_path(run_dir, "bronze", "feed")
+    landed = landed_tables(spark, ingest_feed(spark, tables.folder, typed), typed)
+    counts.update(write_silver(tables, run_dir, landed))
     if "team_id_map" in counts:
         silver_table(spark, run_dir, "team_id_map").write.options(**CSV_OPTIONS).csv(layer_path(run_dir, "report", "team_id_map_csv"))
-    st = Stages(spark, tables=tables, target_season=target_season, run_dir=run_dir).prefit(holdout=True)
+    st = Stages(spark, tables=tables, target_season=target_season, run_dir=run_dir)
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, mode, None, "finished", started, counts, run_dir)
     return run_id, preds
@@ -154,7 +165,7 @@ def model_only(spark: SparkSession, root: str | None = None, target_season: int
     started = dt.datetime.now(dt.timezone.utc)
     counts: dict = {}
     tables = TableSet(spark, layer_path(source["run_dir"], "bronze", ""))
-    st = Stages(spark, tables=tables, target_season=target_season, run_dir=source["run_dir"]).prefit(holdout=True)
+    st = Stages(spark, tables=tables, target_season=target_season, run_dir=source["run_dir"])
     preds = _publish(st, run_dir, counts)
     _record(spark, root, run_id, "model", source["run_id"], "finished", started, counts, run_dir)
     return run_id, preds
