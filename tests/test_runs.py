@@ -3,7 +3,8 @@
 import pytest
 
 from tipoff.operators import checks
-from tipoff.plans import feed, layers, runs
+from tipoff.plans import analysis, feed, layers, runs
+from tipoff.sources import feed as payloads
 from tipoff.sources.tables import TableSet
 
 
@@ -53,6 +54,19 @@ def test_reruns_start_from_the_run_that_has_tables(spark, sf_tiny, tmp_path):
         spark, f"{tmp_path}/{first}", "game_fact").count() > 0
 
 
+def test_daily_bronze_holds_the_window_only(spark, sf_small, tmp_path):
+    """Older feed rows are not copied for a daily refresh; all other tables are copied whole."""
+    raw = TableSet(spark, sf_small)
+    day = runs._refresh_day(raw)
+    counts = {row.table: row.rows for row in analysis.snapshot_tables(
+        spark, sf_small, str(tmp_path), wanted=runs._daily_window(day, 2026)).collect()}
+    sliced = payloads.daily_slice(raw["feed_games"], raw["feed_lines"], day, 2026)
+    assert counts["feed_games"] == sliced.where("dataset = 'games'").count() < raw["feed_games"].count()
+    assert counts["feed_lines"] == sliced.where("dataset = 'lines'").count() < raw["feed_lines"].count()
+    assert counts["rankings"] == raw["rankings"].count()
+    assert runs._refresh_day(TableSet(spark, str(tmp_path / "none"))) is None
+
+
 def test_runs_read_landed_feed_tables(spark, sf_tiny, tmp_path):
     """Typed feed tables that are already written are conformed as they are, not made from the payloads again."""
     typed, tables = f"{tmp_path}/typed", TableSet(spark, sf_tiny)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.operators import checks, features
@@ -24,7 +24,7 @@ from tipoff.plans.layout import layer_path, new_run_id, output_root, write_count
 from tipoff.plans.modeling import Stages
 from tipoff.session import side_by_side
 from tipoff.sources import feed
-from tipoff.sources.tables import RAW_TABLES, TableSet, read_optional
+from tipoff.sources.tables import TableSet, read_optional
 
 RUNS_SCHEMA = ("run_id string, mode string, source_run string, status string, started_at timestamp, "
                "finished_at timestamp, counts map<string,bigint>, run_dir string")
@@ -69,8 +69,8 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
         mode: str = "manual", as_of=None) -> tuple[str, DataFrame]:
     """Full run: snapshot, validate, land the feed, conform, rate, build features, fit, score.
 
-    ``mode="daily"`` cuts the feed to the window around ``as_of`` (default:
-    the newest landing day) and records advisory feed checks.  Returns the
+    ``mode="daily"`` takes only the feed rows in the window around ``as_of`` (default:
+    the newest landing day) into bronze and records advisory feed checks.  Returns the
     run id and its predictions (ID, Pred).
     """
     root = root or output_root(spark)
@@ -79,7 +79,8 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
     started = dt.datetime.now(dt.timezone.utc)
     counts: dict = {}
     bronze = layer_path(run_dir, "bronze", "")
-    manifest = snapshot_tables(spark, raw_folder, bronze)
+    day = _refresh_day(TableSet(spark, raw_folder), as_of) if mode == "daily" else None
+    manifest = snapshot_tables(spark, raw_folder, bronze, wanted=_daily_window(day, target_season) if day else None)
     counts.update({f"bronze.{r['table']}": r["rows"] for r in manifest.collect()})
     frames = {n: read_optional(spark, bronze, n) for n in checks.REQUIRED_COLUMNS}
     try:
@@ -88,16 +89,9 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
         _record(spark, root, run_id, mode, None, "failed", started, counts, run_dir)
         raise
     tables = TableSet(spark, bronze)
-    if mode == "daily":
-        games_raw = tables.optional("feed_games")
-        lines_raw = tables.optional("feed_lines")
-        landed = games_raw if games_raw is not None else lines_raw
-        if landed is not None:
-            day = as_of or feed.newest_fetch_day(landed)
-            if games_raw is not None and lines_raw is not None:
-                sliced = feed.daily_slice(games_raw, lines_raw, day, target_season)
-                checks.daily_feed_check(sliced).write.json(layer_path(run_dir, "report", "daily_feed_check"))
-            tables = _daily_window(spark, tables, day, target_season, layer_path(run_dir, "bronze", "daily"))
+    if day and all(tables.optional(name) is not None for name in ("feed_games", "feed_lines")):
+        sliced = feed.daily_slice(tables["feed_games"], tables["feed_lines"], day, target_season)
+        checks.daily_feed_check(sliced).write.json(layer_path(run_dir, "report", "daily_feed_check"))
     typed = layer_path(run_dir, "bronze", "feed")
     landed = landed_tables(spark, ingest_feed(spark, tables.folder, typed), typed)
     counts.update(write_silver(tables, run_dir, landed))
@@ -109,24 +103,27 @@ def run(spark: SparkSession, raw_folder: str, root: str | None = None, target_se
     return run_id, preds
 
 
-def _daily_window(spark, tables: TableSet, day, target_season: int, folder: str) -> TableSet:
-    """Raw tables with the feed cut to a daily refresh window, written as their own bronze."""
+def _refresh_day(raw: TableSet, as_of=None):
+    """The day that a daily refresh is for: ``as_of``, else the newest landing day; None without a feed.
+
+    If nothing has landed yet it is today.
+    """
+    landed = [table for table in map(raw.optional, ("feed_games", "feed_lines")) if table is not None]
+    if as_of or not landed:
+        return as_of
+    return next(filter(None, map(feed.newest_fetch_day, landed)), dt.datetime.now(dt.timezone.utc).date())
+
+
+def _daily_window(day, target_season: int) -> dict[str, Column]:
+    """Feed rows that a daily refresh takes, as a condition per raw table."""
     d = F.to_date(F.lit(str(day)))
     start = feed.game_day(F.col("startDate"))
     in_season = F.col("season") == target_season
-    cuts = {
+    return {
         "feed_games": in_season & start.between(F.date_sub(d, 3), d),
         "feed_team_games": in_season & start.between(F.date_sub(d, 3), d),
         "feed_lines": in_season & start.between(d, F.date_add(d, 3)),
     }
-    for name in RAW_TABLES:
-        df = tables.optional(name)
-        if df is None:
-            continue
-        if name in cuts:
-            df = df.where(cuts[name])
-        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    return TableSet(spark, folder)
 
 
 def latest_finished(spark: SparkSession, root: str):
