@@ -129,6 +129,26 @@ def test_first_split_is_the_best_of_all(spark):
     assert model.probability(inputs).std() > 0
 
 
+@pytest.mark.parametrize("depth", [1, 4])
+def test_models_fitted_together_equal_models_fitted_alone(depth):
+    rng = np.random.default_rng(4)
+    inputs = np.column_stack([rng.normal(size=(300, 25)), rng.integers(0, 4, 300), np.zeros(300)]).astype(float)
+    labels = (inputs[:, 0] + inputs[:, 25] + rng.normal(size=300) > 1).astype(float)
+    columns = np.array([[c for c in range(27) if c != out] for out in range(27)])
+    rates, fewest = np.linspace(0.02, 0.2, 27), [1 + out % 9 for out in range(27)]
+    together = boosting.grow_together(inputs, labels, columns, 8, depth, rates, 0.8, 0.6, fewest, 42)
+    for own, rate, few, model in zip(columns, rates, fewest, together):
+        alone = boosting.grow(inputs[:, own], labels, 8, depth, rate, 0.8, 0.6, few, 42)
+        for name in ("base", "features", "thresholds", "leaves", "importances"):
+            assert np.array_equal(getattr(model, name), getattr(alone, name))
+
+
+def test_ablation_fits_trials_of_one_size_together():
+    names = FEATURE_NAMES[:5]
+    ablation = [trials.Trial(features=names)] + [trials.Trial(features=tuple(f for f in names if f != out)) for out in names]
+    assert trials.alike(ablation, 3) == [[0], [1, 2, 3], [4, 5]]
+
+
 def test_walk_forward_never_sees_its_own_season(spark):
     df = _training(spark, n=480)
     params = models.BlendParams(trees=models.TreeParams(trees_men=3, trees_women=3))
